@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retailsmith.plans import gold as G
 from retailsmith.plans import metrics as M
+from retailsmith.plans import reports as R
 from retailsmith.plans.lakehouse import Lakehouse
 
 
@@ -219,3 +220,52 @@ def discontinued_product_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 def order_lines_enriched(spark: SparkSession, base_dir: str) -> DataFrame:
     lh = _lh(spark, base_dir)
     return M.order_lines_enriched(lh.fact_orders, lh.dim_date, lh.dim_product, lh.dim_customer_current)
+
+
+# quality and reconciliation reports
+def _raw_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    from retailsmith.sources.tables import RAW_KEYS, read_table
+    return {name: read_table(spark, base_dir, name) for name in RAW_KEYS}
+
+
+def data_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.data_quality_report(_raw_tables(spark, base_dir))
+
+
+def orphan_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    lh = _lh(spark, base_dir)
+    raw = {name: lh.raw(name) for name in ("raw_orders", "raw_order_items", "raw_payments",
+                                           "raw_support_tickets")}
+    return R.orphan_quarantine(raw, lh.silver_orders, lh.silver_products, lh.customer_keys)
+
+
+def duplicate_attribute_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    lh = _lh(spark, base_dir)
+    return R.duplicate_attribute_report(lh.dim_customer_current, lh.silver_products)
+
+
+def reconcile_order_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    lh = _lh(spark, base_dir)
+    return R.reconcile_order_totals(lh.silver_orders, lh.silver_order_items)
+
+
+def orders_without_payment(spark: SparkSession, base_dir: str) -> DataFrame:
+    lh = _lh(spark, base_dir)
+    return R.orders_without_payment(lh.silver_orders, lh.silver_payments)
+
+
+def order_payment_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    lh = _lh(spark, base_dir)
+    return R.order_payment_reconciliation(lh.silver_orders, lh.silver_payments)
+
+
+def late_customer_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.late_customer_changes(_lh(spark, base_dir).silver_customers)
+
+
+def rescued_values_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.rescued_values_report(_raw_tables(spark, base_dir))
+
+
+def duplicate_customer_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.duplicate_customer_groups(_lh(spark, base_dir).dim_customer_current)

@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from retailsmith.plans import clickstream as CS
 from retailsmith.plans import gold as G
 from retailsmith.plans import metrics as M
 from retailsmith.plans import reports as R
@@ -269,3 +270,45 @@ def rescued_values_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def duplicate_customer_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.duplicate_customer_groups(_lh(spark, base_dir).dim_customer_current)
+
+
+# click events
+def clickstream_silver_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _lh(spark, base_dir).clickstream_silver
+
+
+def clickstream_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    return CS.clickstream_funnel(_lh(spark, base_dir).clickstream_silver)
+
+
+def session_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return CS.session_summary(_lh(spark, base_dir).clickstream_silver)
+
+
+def product_view_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
+    return CS.product_view_conversion(_lh(spark, base_dir).clickstream_silver)
+
+
+def cart_abandonment(spark: SparkSession, base_dir: str) -> DataFrame:
+    return CS.cart_abandonment(_lh(spark, base_dir).clickstream_silver)
+
+
+def hourly_event_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return CS.hourly_event_counts(_lh(spark, base_dir).clickstream_silver)
+
+
+def approx_daily_active_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return CS.approx_daily_active_customers(_lh(spark, base_dir).clickstream_silver)
+
+
+def approx_top_viewed_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    return CS.approx_top_viewed_products(_lh(spark, base_dir).clickstream_silver)
+
+
+def approx_order_total_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return M.approx_order_total_quantiles(_lh(spark, base_dir).silver_orders)
+
+
+def clickstream_delivery_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    lh = _lh(spark, base_dir)
+    return CS.clickstream_delivery_report(lh.click_records, lh.clickstream_bronze)

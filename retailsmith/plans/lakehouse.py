@@ -12,9 +12,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from retailsmith.plans import clickstream as CS
 from retailsmith.plans import gold as G
 from retailsmith.plans import silver as S
-from retailsmith.sources.tables import read_table
+from retailsmith.sources import clickstream as CR
+from retailsmith.sources.tables import CLICKSTREAM, read_table
 
 
 class Lakehouse:
@@ -98,6 +100,19 @@ class Lakehouse:
     def fact_support_tickets(self) -> DataFrame:
         return G.fact_support_tickets(self.silver_support_tickets)
 
+    # click events
+    @cached_property
+    def click_records(self) -> DataFrame:
+        return self.raw(CLICKSTREAM)
+
+    @cached_property
+    def clickstream_bronze(self) -> DataFrame:
+        return CR.clickstream_bronze(self.click_records)
+
+    @cached_property
+    def clickstream_silver(self) -> DataFrame:
+        return CS.clickstream_silver_events(self.clickstream_bronze)
+
     def gold_tables(self) -> dict[str, DataFrame]:
         """The eight tables the dashboard imports."""
         return {

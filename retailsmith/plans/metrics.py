@@ -244,3 +244,16 @@ def order_lines_enriched(lines: DataFrame, dates: DataFrame, products: DataFrame
     return j.select("OrderItemID", "OrderID", "OrderDate", "Year", "Month", "Channel", "OrderStatus",
                     "ProductID", "ProductName", "Category", "CustomerID", "Country", "Segment",
                     "Quantity", "LineTotalAmount")
+
+
+def approx_order_total_quantiles(orders: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate median, p90 and p99 of order totals per channel.
+
+    ``percentile_approx`` keeps a mergeable quantile summary per group, so the
+    rank error is at most n / accuracy whatever the group size.
+    """
+    o = orders.filter(F.col("TotalAmount").isNotNull())
+    q = F.percentile_approx(F.col("TotalAmount").cast("double"), [0.5, 0.9, 0.99], accuracy)
+    return (o.groupBy("Channel").agg(F.count("*").alias("orders"), q.alias("_q"))
+            .select("Channel", "orders", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
+                    F.col("_q")[2].alias("p99")))

@@ -312,3 +312,72 @@ def approx_order_total_quantiles(spark: SparkSession, base_dir: str) -> DataFram
 def clickstream_delivery_report(spark: SparkSession, base_dir: str) -> DataFrame:
     lh = _lh(spark, base_dir)
     return CS.clickstream_delivery_report(lh.click_records, lh.clickstream_bronze)
+
+
+# incremental (streaming) jobs; each run keeps its tables and checkpoint in a
+# fresh folder under the shared spark.checkpoint.dir
+def _bronze_from_landing(spark: SparkSession, base_dir: str, entity: str) -> DataFrame:
+    from retailsmith.session import fresh_dir
+    from retailsmith.sources.tables import LANDING_LINES, stream_table
+    from retailsmith.streaming.landing import bronze_from_landing
+    root = fresh_dir(spark, f"bronze-{entity}")
+    lines = stream_table(spark, base_dir, LANDING_LINES)
+    return bronze_from_landing(spark, lines, entity, f"{root}/tables", f"{root}/checkpoint")
+
+
+def bronze_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bronze_from_landing(spark, base_dir, "customers")
+
+
+def bronze_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bronze_from_landing(spark, base_dir, "products")
+
+
+def bronze_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bronze_from_landing(spark, base_dir, "orders")
+
+
+def bronze_order_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bronze_from_landing(spark, base_dir, "order_items")
+
+
+def bronze_payments(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bronze_from_landing(spark, base_dir, "payments")
+
+
+def bronze_support_tickets(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _bronze_from_landing(spark, base_dir, "support_tickets")
+
+
+def landing_schema_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    from retailsmith.sources.landing import landing_schema_drift_report as drift
+    from retailsmith.sources.tables import LANDING_LINES, read_table
+    return drift(read_table(spark, base_dir, LANDING_LINES))
+
+
+def clickstream_bronze(spark: SparkSession, base_dir: str) -> DataFrame:
+    from retailsmith.session import fresh_dir
+    from retailsmith.sources.tables import CLICKSTREAM, stream_table
+    from retailsmith.streaming.clickstream import bronze_events, stream_clickstream_bronze
+    from retailsmith.streaming.tables import run_to_completion
+    root = fresh_dir(spark, "clickstream")
+    run_to_completion(stream_clickstream_bronze(stream_table(spark, base_dir, CLICKSTREAM), root))
+    return bronze_events(spark, root)
+
+
+def customer_history_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
+    from retailsmith.session import fresh_dir
+    from retailsmith.sources.tables import stream_table
+    from retailsmith.streaming.history import run_customer_history
+    root = fresh_dir(spark, "customer-history")
+    return run_customer_history(spark, stream_table(spark, base_dir, "raw_customers"), root)
+
+
+def silver_customers_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Silver customers produced by the checkpointed stream over bronze customers."""
+    from retailsmith.session import fresh_dir
+    from retailsmith.sources.tables import stream_table
+    from retailsmith.streaming.silver import run_silver_customers
+    root = fresh_dir(spark, "silver-customers")
+    return run_silver_customers(spark, stream_table(spark, base_dir, "raw_customers"),
+                                f"{root}/table", f"{root}/checkpoint")

@@ -25,16 +25,18 @@ START, END = "__START_AT", "__END_AT"
 
 
 def scd2_versions(changes: DataFrame, key: str, sequence: str, columns: Sequence[str],
-                  arrival: str = "_ingested_at") -> DataFrame:
+                  arrival: str = "_ingested_at", keep_arrival: bool = False) -> DataFrame:
     """Versioned history of ``columns`` keyed by ``key`` and ordered by ``sequence``.
 
     Rows with a NULL sequence never enter the history.  Several rows with the
     same (key, sequence) resolve to the greatest ``arrival``, then the
-    greatest row by ``columns``.
+    greatest row by ``columns``.  ``keep_arrival`` keeps the winner's
+    ``arrival`` (needed to merge later batches into a stored history).
     """
     columns = list(columns)
     rows = changes.filter(F.col(sequence).isNotNull()).select(*columns, arrival)
-    versions = latest_per_key(rows, [key, sequence], [arrival]).drop(arrival)
+    versions = latest_per_key(rows, [key, sequence], [arrival])
+    versions = versions if keep_arrival else versions.drop(arrival)
     w = Window.partitionBy(key).orderBy(sequence)
     return (versions.withColumn(START, F.col(sequence))
             .withColumn(END, F.lead(sequence).over(w)))

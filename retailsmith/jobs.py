@@ -381,3 +381,44 @@ def silver_customers_incremental(spark: SparkSession, base_dir: str) -> DataFram
     root = fresh_dir(spark, "silver-customers")
     return run_silver_customers(spark, stream_table(spark, base_dir, "raw_customers"),
                                 f"{root}/table", f"{root}/checkpoint")
+
+
+# exports, extraction and the daily job
+def publish_gold_exports(spark: SparkSession, base_dir: str) -> DataFrame:
+    from retailsmith.session import fresh_dir
+    from retailsmith.sources.sinks import publish_tables
+    return publish_tables(spark, _lh(spark, base_dir).gold_tables(), fresh_dir(spark, "gold-export"))
+
+
+def silver_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Silver orders written as headered CSV without audit columns, read back typed."""
+    from retailsmith.session import fresh_dir
+    from retailsmith.sources.sinks import export_csv, read_csv_export
+    orders = _lh(spark, base_dir).silver_orders
+    path = fresh_dir(spark, "silver-orders-csv")
+    helpers = ["_ingested_at", "_processed_at"]
+    export_csv(orders, path, helpers)
+    return read_csv_export(spark, path, orders.drop(*helpers).schema)
+
+
+def incremental_extract_since_watermark(spark: SparkSession, base_dir: str,
+                                        last_mark: dt.datetime = dt.datetime(2025, 12, 1, tzinfo=dt.timezone.utc)
+                                        ) -> DataFrame:
+    """raw_orders rows changed after the mark; the next mark is stored for the next run."""
+    from retailsmith.session import fresh_dir
+    from retailsmith.sources.extract import extract_since_mark
+    orders = _lh(spark, base_dir).raw("raw_orders")
+    return extract_since_mark(spark, orders, "UpdatedAt", fresh_dir(spark, "orders-mark"), last_mark)
+
+
+def enforce_layer_schema(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bronze orders held to their declared schema (additions pass, type changes are refused)."""
+    from retailsmith.operators.schema import enforce_schema
+    from retailsmith.sources.tables import DECLARED_SCHEMAS
+    return enforce_schema(_lh(spark, base_dir).raw("raw_orders"), DECLARED_SCHEMAS["raw_orders"])
+
+
+def medallion_daily_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    from retailsmith.plans.refresh import daily_refresh
+    from retailsmith.session import fresh_dir
+    return daily_refresh(spark, base_dir, fresh_dir(spark, "daily-refresh"))

@@ -20,10 +20,18 @@ from retailsmith.sources.tables import CLICKSTREAM, read_table
 
 
 class Lakehouse:
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str | None,
+                 tables: dict[str, DataFrame] | None = None):
+        """``tables`` supplies datasets directly (bronze by table name, or any
+        derived dataset by attribute name, e.g. silver read back from storage)."""
         self.spark = spark
         self.base_dir = base_dir
         self._raw: dict[str, DataFrame] = {}
+        for name, df in (tables or {}).items():
+            if name.startswith("raw_") or name == "landing_csv_lines":
+                self._raw[name] = df
+            else:
+                self.__dict__[name] = df
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:

@@ -8,6 +8,7 @@ into the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from retailsmith.session import use_job_settings
 
@@ -59,3 +60,11 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
     if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir.rstrip("/"))
+
+# Declared schemas of the bronze feeds (what a layer is held to on write).
+DECLARED_SCHEMAS = {
+    "raw_orders": StructType.fromDDL(
+        "OrderID BIGINT, CustomerID BIGINT, OrderDate TIMESTAMP, Channel STRING, Status STRING, "
+        "TotalAmount DECIMAL(12,2), CreatedAt TIMESTAMP, UpdatedAt TIMESTAMP, _rescued_data STRING, "
+        "_ingested_at TIMESTAMP"),
+}

@@ -414,8 +414,8 @@ def incremental_extract_since_watermark(spark: SparkSession, base_dir: str,
 def enforce_layer_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bronze orders held to their declared schema (additions pass, type changes are refused)."""
     from retailsmith.operators.schema import enforce_schema
-    from retailsmith.sources.tables import DECLARED_SCHEMAS
-    return enforce_schema(_lh(spark, base_dir).raw("raw_orders"), DECLARED_SCHEMAS["raw_orders"])
+    from retailsmith.sources.tables import declared_schema
+    return enforce_schema(_lh(spark, base_dir).raw("raw_orders"), declared_schema("raw_orders"))
 
 
 def medallion_daily_refresh(spark: SparkSession, base_dir: str) -> DataFrame:

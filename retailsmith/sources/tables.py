@@ -62,9 +62,13 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir.rstrip("/"))
 
 # Declared schemas of the bronze feeds (what a layer is held to on write).
-DECLARED_SCHEMAS = {
-    "raw_orders": StructType.fromDDL(
-        "OrderID BIGINT, CustomerID BIGINT, OrderDate TIMESTAMP, Channel STRING, Status STRING, "
-        "TotalAmount DECIMAL(12,2), CreatedAt TIMESTAMP, UpdatedAt TIMESTAMP, _rescued_data STRING, "
-        "_ingested_at TIMESTAMP"),
+DECLARED_DDL = {
+    "raw_orders": ("OrderID BIGINT, CustomerID BIGINT, OrderDate TIMESTAMP, Channel STRING, Status STRING, "
+                   "TotalAmount DECIMAL(12,2), CreatedAt TIMESTAMP, UpdatedAt TIMESTAMP, _rescued_data STRING, "
+                   "_ingested_at TIMESTAMP"),
 }
+
+
+def declared_schema(name: str) -> StructType:
+    """The declared schema of a stored table (parsed by the active session)."""
+    return StructType.fromDDL(DECLARED_DDL[name])

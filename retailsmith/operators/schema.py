@@ -1,7 +1,8 @@
 """Holding a layer to its declared schema before writing.
 
 Compatible changes pass: new columns are appended (they read NULL in older
-data) and a type may widen losslessly (int -> bigint, float -> double, a
+data); a column arriving in a narrower type is cast up to the declared one,
+and a declared type may widen losslessly (int -> bigint, float -> double, a
 decimal to one with more digits on both sides).  A declared column that is
 missing, or whose type changes otherwise, is refused before anything is
 written.
@@ -37,13 +38,17 @@ def enforce_schema(df: DataFrame, declared: T.StructType) -> DataFrame:
     for f in declared.fields:
         if f.name not in actual:
             problems.append(f"column {f.name} was dropped")
-        elif not _widens(f.dataType, actual[f.name].dataType):
+        elif not (_widens(actual[f.name].dataType, f.dataType) or _widens(f.dataType, actual[f.name].dataType)):
             problems.append(f"column {f.name} changed type {f.dataType.simpleString()} -> "
                             f"{actual[f.name].dataType.simpleString()}")
     if problems:
         raise SchemaViolation("; ".join(problems))
     names = {f.name for f in declared.fields}
     added = [actual[n] for n in df.columns if n not in names]
-    target = T.StructType([T.StructField(f.name, actual[f.name].dataType, True) for f in declared.fields]
+    def kept(f: T.StructField) -> T.DataType:
+        incoming = actual[f.name].dataType
+        return f.dataType if _widens(incoming, f.dataType) else incoming
+
+    target = T.StructType([T.StructField(f.name, kept(f), True) for f in declared.fields]
                           + [T.StructField(f.name, f.dataType, True) for f in added])
     return df.to(target)

@@ -170,7 +170,7 @@ f_tickets AS (
   FROM s_tickets)
 """
 
-_AUDIT = "* EXCLUDE (_ingested_at)"
+_AUDIT = "*"
 
 # Final SELECT of each dataset over the shared CTEs above.
 SELECTS = {

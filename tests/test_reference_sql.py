@@ -10,7 +10,7 @@ from tests.conftest import data_dir
 from tests.duck import connect
 from tests.rows import assert_same_rows, duck_rows, spark_rows
 
-WALL_CLOCK = {"_processed_at", "_ingested_at"}
+WALL_CLOCK = {"_processed_at"}
 CASES = sorted(reference_sql().items())
 
 

@@ -41,23 +41,30 @@ def _timed_sessions(events: DataFrame) -> DataFrame:
     return events.filter(F.col("session_id").isNotNull() & F.col("event_ts").isNotNull())
 
 
-def _first_after(events: DataFrame, event_type: str, after: DataFrame, after_col: str, name: str) -> DataFrame:
-    """Per session, the earliest ``event_type`` time at or after ``after[after_col]``."""
-    e = events.filter(F.col("event_type") == event_type).select("session_id", "event_ts")
-    return (e.join(after.select("session_id", after_col), "session_id")
-            .filter(F.col("event_ts") >= F.col(after_col))
-            .groupBy("session_id").agg(F.min("event_ts").alias(name)))
-
-
 def clickstream_funnel(events: DataFrame) -> DataFrame:
-    """Daily sessions that viewed, then carted, then purchased, in that order."""
-    ev = _timed_sessions(events)
-    viewed = ev.filter(F.col("event_type") == VIEW).groupBy("session_id").agg(F.min("event_ts").alias("v"))
-    carted = _first_after(ev, CART, viewed, "v", "c")
-    bought = _first_after(ev, PURCHASE, carted, "c", "p")
-    s = viewed.join(carted, "session_id", "left").join(bought, "session_id", "left")
+    """Daily sessions that viewed, then carted, then purchased, in that order.
+
+    Per session: v = first view; c = first cart at or after v; a purchase at
+    or after c completes the funnel, which is the same as "the latest
+    purchase is at or after c".  So two passes suffice: the first views per
+    session, then one join of the cart and purchase events to them and one
+    aggregate.  Both are grouped aggregates with partial steps, and the join
+    is against one row per session.
+    """
+    ev = _timed_sessions(events).select("session_id", "event_type", "event_ts")
+    viewed = (ev.filter(F.col("event_type") == VIEW).groupBy("session_id")
+              .agg(F.min("event_ts").alias("v")))
+    later = (ev.filter(F.col("event_type").isin(CART, PURCHASE)).join(viewed, "session_id")
+             .filter(F.col("event_ts") >= F.col("v")))
+    is_cart = F.col("event_type") == CART
+    steps = later.groupBy("session_id").agg(
+        F.min(F.when(is_cart, F.col("event_ts"))).alias("c"),
+        F.max(F.when(~is_cart, F.col("event_ts"))).alias("last_purchase"))
+    s = viewed.join(steps, "session_id", "left")
+    purchased = F.col("c").isNotNull() & (F.col("last_purchase") >= F.col("c"))
     return (s.groupBy(F.to_date("v").alias("SessionDate"))
-            .agg(F.count("*").alias("Viewed"), F.count("c").alias("Carted"), F.count("p").alias("Purchased")))
+            .agg(F.count("*").alias("Viewed"), F.count("c").alias("Carted"),
+                 F.count_if(purchased).alias("Purchased")))
 
 
 def cart_abandonment(events: DataFrame) -> DataFrame:

@@ -249,7 +249,118 @@ SELECTS = {
         WHERE OrderID NOT IN (SELECT OrderID FROM s_payments)""",
 }
 
+SELECTS.update({
+    "dashboard_measures": """SELECT
+        (SELECT CAST(sum(TotalAmount) AS DECIMAL(22, 2)) FROM s_orders) AS TotalRevenue,
+        (SELECT CAST(sum(TotalAmount) / nullif(count(DISTINCT OrderID), 0) AS DOUBLE) FROM s_orders)
+          AS AverageOrderValue,
+        (SELECT count(DISTINCT OrderID) FROM s_orders) AS TotalOrders,
+        (SELECT count(*) FILTER (WHERE Status = 'Open') FROM s_tickets) AS OpenTickets,
+        (SELECT avg(ResolutionTimeDays) FROM f_tickets) AS AvgResolutionDays""",
+    "revenue_by_segment_at_order_time": """SELECT year(o.OrderDate) AS Year, d.Segment AS CustomerSegment,
+        count(*) AS Orders, CAST(sum(o.TotalAmount) AS DECIMAL(22, 2)) AS Revenue
+      FROM s_orders o LEFT JOIN d_customer d ON o.CustomerID = d.CustomerID
+        AND d.__START_AT <= o.OrderDate AND (d.__END_AT IS NULL OR o.OrderDate < d.__END_AT)
+      GROUP BY ALL""",
+    "ticket_days_to_update": """SELECT TicketID, Status,
+        CAST(round(CAST(epoch(UpdatedAt)::BIGINT - epoch(CreatedAt)::BIGINT AS DECIMAL(20, 0)) / 86400, 2)
+             AS DOUBLE) AS DaysToUpdate FROM s_tickets""",
+    "ticket_backlog_by_priority": """SELECT Priority, Status, count(*) AS Tickets, min(CreatedAt) AS OldestCreatedAt,
+        avg((epoch_us(TIMESTAMPTZ '2026-01-01 00:00:00+00') - epoch_us(CreatedAt)) / 86400000000.0) AS AvgAgeDays
+      FROM s_tickets WHERE Status IN ('Open', 'In Progress')
+        AND CreatedAt <= TIMESTAMPTZ '2026-01-01 00:00:00+00' GROUP BY ALL""",
+    "reconcile_order_totals": """SELECT o.OrderID, o.TotalAmount, coalesce(l.n, 0) AS LineCount, l.t AS LinesTotal,
+        CAST(o.TotalAmount - l.t AS DECIMAL(33, 2)) AS Difference,
+        CASE WHEN coalesce(l.n, 0) = 0 THEN 'no_lines' WHEN o.TotalAmount IS NULL THEN 'null_total'
+             WHEN o.TotalAmount - l.t = 0 THEN 'match' ELSE 'mismatch' END AS status
+      FROM s_orders o LEFT JOIN (SELECT OrderID, count(*) AS n,
+          CAST(sum(CASE WHEN UnitPrice IS NOT NULL THEN Quantity * UnitPrice END) AS DECIMAL(32, 2)) AS t
+        FROM s_items GROUP BY OrderID) l ON o.OrderID = l.OrderID""",
+    "order_payment_reconciliation": """SELECT o.OrderID, o.TotalAmount, coalesce(p.n, 0) AS Payments,
+        coalesce(p.a, 0) AS Approved, CAST(coalesce(p.paid, 0) AS DECIMAL(22, 2)) AS PaidAmount,
+        CAST(o.TotalAmount - coalesce(p.paid, 0) AS DECIMAL(23, 2)) AS Balance,
+        CASE WHEN o.TotalAmount IS NULL THEN 'unknown' WHEN coalesce(p.a, 0) = 0 THEN 'unpaid'
+             WHEN abs(o.TotalAmount - coalesce(p.paid, 0)) <= 0.01 THEN 'paid'
+             WHEN o.TotalAmount - coalesce(p.paid, 0) > 0.01 THEN 'underpaid' ELSE 'overpaid' END AS state
+      FROM s_orders o LEFT JOIN (SELECT OrderID, count(*) AS n, count(*) FILTER (WHERE Status = 'Approved') AS a,
+          sum(Amount) FILTER (WHERE Status = 'Approved') AS paid FROM s_payments GROUP BY OrderID) p
+        ON o.OrderID = p.OrderID""",
+    "customer_360": """SELECT c.CustomerID, c.FullName, c.Country, c.Segment, coalesce(o.n, 0) AS Orders,
+        CAST(coalesce(o.rev, 0) AS DECIMAL(22, 2)) AS Revenue, o.first_o AS FirstOrderDate,
+        o.last_o AS LastOrderDate, coalesce(t.n, 0) AS Tickets, coalesce(t.open_n, 0) AS OpenTickets,
+        coalesce(s.n, 0) AS SegmentChanges
+      FROM d_current c
+      LEFT JOIN (SELECT CustomerID, count(*) AS n, sum(TotalAmount) AS rev, min(OrderDate) AS first_o,
+                 max(OrderDate) AS last_o FROM s_orders GROUP BY CustomerID) o ON c.CustomerID = o.CustomerID
+      LEFT JOIN (SELECT CustomerID, count(*) AS n,
+                 count(*) FILTER (WHERE Status IN ('Open', 'In Progress')) AS open_n
+                 FROM s_tickets GROUP BY CustomerID) t ON c.CustomerID = t.CustomerID
+      LEFT JOIN (SELECT CustomerID, count(*) AS n FROM seg_changes GROUP BY CustomerID) s
+        ON c.CustomerID = s.CustomerID""",
+    "signup_cohort_retention": """WITH cohort AS (
+        SELECT CustomerID, CAST(date_trunc('month', SignupDate) AS DATE) AS CohortMonth
+        FROM d_current WHERE SignupDate IS NOT NULL),
+      sizes AS (SELECT CohortMonth, count(*) AS CohortSize FROM cohort GROUP BY CohortMonth),
+      active AS (
+        SELECT c.CohortMonth, CAST(date_diff('month', c.CohortMonth,
+                 CAST(date_trunc('month', o.OrderDate) AS DATE)) AS INTEGER) AS MonthOffset, c.CustomerID
+        FROM cohort c JOIN s_orders o ON o.CustomerID = c.CustomerID WHERE o.OrderDate IS NOT NULL)
+      SELECT a.CohortMonth, a.MonthOffset, count(DISTINCT a.CustomerID) AS ActiveCustomers, s.CohortSize
+      FROM active a JOIN sizes s ON a.CohortMonth = s.CohortMonth WHERE a.MonthOffset >= 0
+      GROUP BY a.CohortMonth, a.MonthOffset, s.CohortSize""",
+    "discontinued_product_sales": """SELECT p.ProductID, p.ProductName, count(*) AS Lines,
+        CAST(sum(f.Quantity) AS BIGINT) AS Units, CAST(sum(f.LineTotalAmount) AS DECIMAL(31, 2)) AS Revenue,
+        max(f.OrderDate) AS LastOrderDate
+      FROM d_product p JOIN f_orders f ON f.ProductID = p.ProductID
+      WHERE p.Status = 'Discontinued' AND f.OrderDate > p.UpdatedAt GROUP BY p.ProductID, p.ProductName""",
+    "order_lines_enriched": """SELECT f.OrderItemID, f.OrderID, f.OrderDate, d.Year, d.Month, f.Channel,
+        f.OrderStatus, f.ProductID, p.ProductName, p.Category, f.CustomerID, c.Country, c.Segment,
+        f.Quantity, f.LineTotalAmount
+      FROM f_orders f LEFT JOIN d_date d ON d.DateSK = f.OrderDateSK
+      LEFT JOIN d_product p ON p.ProductID = f.ProductID
+      LEFT JOIN d_current c ON c.CustomerID = f.CustomerID""",
+    "tracked_attribute_history": """SELECT CustomerID, FullName, Email, Phone, City, Country, Segment, __START_AT,
+        lead(__START_AT) OVER (PARTITION BY CustomerID ORDER BY __START_AT) AS __END_AT
+      FROM (SELECT *, lag(__START_AT) OVER w AS prev_start, lag(Segment) OVER w AS ps, lag(City) OVER w AS pc,
+                   lag(Country) OVER w AS pco
+            FROM d_customer WINDOW w AS (PARTITION BY CustomerID ORDER BY __START_AT))
+      WHERE prev_start IS NULL OR Segment IS DISTINCT FROM ps OR City IS DISTINCT FROM pc
+        OR Country IS DISTINCT FROM pco""",
+    "dim_date_from_data": """WITH b AS (
+        SELECT min(d) AS lo, max(d) AS hi FROM (
+          SELECT CAST(OrderDate AS DATE) AS d FROM s_orders
+          UNION ALL SELECT CAST(PaymentDate AS DATE) FROM s_payments
+          UNION ALL SELECT CAST(CreatedAt AS DATE) FROM s_tickets) WHERE d IS NOT NULL)
+      SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS DateSK, CAST(d AS DATE) AS Date, year(d) AS Year,
+        quarter(d) AS Quarter, month(d) AS Month, monthname(d) AS MonthName, day(d) AS Day,
+        dayofweek(d) + 1 AS DayOfWeek, dayname(d) AS DayName, dayofweek(d) IN (0, 6) AS IsWeekend
+      FROM (SELECT unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS d FROM b WHERE lo IS NOT NULL)""",
+    "duplicate_attribute_report": """SELECT 'email' AS attribute, Email AS value, count(DISTINCT CustomerID) AS key_count,
+        list_sort(list(DISTINCT CustomerID)) AS keys FROM d_current WHERE Email IS NOT NULL
+        GROUP BY Email HAVING count(DISTINCT CustomerID) >= 2
+      UNION ALL
+      SELECT 'sku', SKU, count(DISTINCT ProductID), list_sort(list(DISTINCT ProductID)) FROM s_products
+        WHERE SKU IS NOT NULL GROUP BY SKU HAVING count(DISTINCT ProductID) >= 2""",
+    "late_customer_changes": """WITH r AS (SELECT DISTINCT CustomerID, UpdatedAt, _ingested_at FROM s_customers
+                 WHERE UpdatedAt IS NOT NULL),
+      l AS (SELECT a.CustomerID, a.UpdatedAt, a._ingested_at,
+              (SELECT max(b.UpdatedAt) FROM r b WHERE b.CustomerID = a.CustomerID
+                 AND b._ingested_at < a._ingested_at) AS newer_updated_at FROM r a)
+      SELECT l.CustomerID, l.UpdatedAt, l._ingested_at, l.newer_updated_at,
+        CAST(floor((epoch_us(l._ingested_at) - (SELECT min(epoch_us(b._ingested_at)) FROM r b
+            WHERE b.CustomerID = l.CustomerID AND b.UpdatedAt = l.newer_updated_at)) / 86400000000) AS INTEGER)
+          AS delay_days
+      FROM l WHERE l.newer_updated_at > l.UpdatedAt""",
+    "customers_by_country": "SELECT Country, count(*) AS Customers FROM d_current GROUP BY Country",
+})
+
 
 def reference_sql() -> dict[str, str]:
     """Dataset name -> complete DuckDB statement over the bronze views."""
-    return {name: f"WITH {SILVER}\n{select}" for name, select in SELECTS.items()}
+    out = {}
+    for name, select in SELECTS.items():
+        if select.startswith("WITH "):  # the dataset's own CTEs follow the shared ones
+            out[name] = f"WITH {SILVER},\n{select[len('WITH '):]}"
+        else:
+            out[name] = f"WITH {SILVER}\n{select}"
+    return out

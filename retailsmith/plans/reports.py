@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailsmith.operators.components import connected_components
-from retailsmith.operators.dedup import latest_per_key
 from retailsmith.operators.joins import missing_parent
 from retailsmith.operators.quality import violation_counts
 from retailsmith.plans import silver as S
+from retailsmith.plans.silver import newest_versions
 
 MONEY = "decimal(22,2)"
 
@@ -42,11 +42,6 @@ def data_quality_report(raw: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _newest(raw: DataFrame, key: str, with_updated_at: bool = True) -> DataFrame:
-    order = ["_ingested_at", "UpdatedAt"] if with_updated_at else ["_ingested_at"]
-    return latest_per_key(raw.filter(F.col(key).isNotNull()), [key], order)
-
-
 def orphan_quarantine(raw: dict[str, DataFrame], orders: DataFrame, products: DataFrame,
                       customer_keys: DataFrame) -> DataFrame:
     """Newest-version rows rejected for a missing parent, with the reason."""
@@ -54,13 +49,13 @@ def orphan_quarantine(raw: dict[str, DataFrame], orders: DataFrame, products: Da
         return df.select(F.lit(entity).alias("entity"), F.col(key).alias("record_id"),
                          F.col(parent).alias("parent_id"), F.lit(reason).alias("reason"))
 
-    o = missing_parent(_newest(raw["raw_orders"], "OrderID"), customer_keys, "CustomerID")
-    items = _newest(raw["raw_order_items"], "OrderItemID", with_updated_at=False)
+    o = missing_parent(newest_versions(raw["raw_orders"], "OrderID"), customer_keys, "CustomerID")
+    items = newest_versions(raw["raw_order_items"], "OrderItemID", with_updated_at=False)
     no_order = missing_parent(items, orders, "OrderID")
     no_product = missing_parent(items.join(orders.select("OrderID"), "OrderID", "left_semi"),
                                 products, "ProductID")
-    p = missing_parent(_newest(raw["raw_payments"], "PaymentID"), orders, "OrderID")
-    t = missing_parent(_newest(raw["raw_support_tickets"], "TicketID"), customer_keys, "CustomerID")
+    p = missing_parent(newest_versions(raw["raw_payments"], "PaymentID"), orders, "OrderID")
+    t = missing_parent(newest_versions(raw["raw_support_tickets"], "TicketID"), customer_keys, "CustomerID")
     return (rows(o, "orders", "OrderID", "CustomerID", "missing_customer")
             .unionByName(rows(no_order, "order_items", "OrderItemID", "OrderID", "missing_order"))
             .unionByName(rows(no_product, "order_items", "OrderItemID", "ProductID", "missing_product"))

@@ -68,9 +68,16 @@ def _stamped(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(*columns, "_ingested_at", F.current_timestamp().alias(PROCESSED_AT))
 
 
-def _newest(raw: DataFrame, key: str, with_updated_at: bool = True) -> DataFrame:
+def newest_versions(raw: DataFrame, key: str, with_updated_at: bool = True) -> DataFrame:
+    """Newest version per key.
+
+    ``_rescued_data`` is not carried: it is not a silver column, and a
+    tie-break on it could only choose between rows equal in every silver
+    column, so leaving it out changes no result and prunes it from the scan.
+    """
     order = ["_ingested_at", "UpdatedAt"] if with_updated_at else ["_ingested_at"]
-    return latest_per_key(raw.filter(F.col(key).isNotNull()), [key], order)
+    rows = raw.filter(F.col(key).isNotNull()).drop("_rescued_data")
+    return latest_per_key(rows, [key], order)
 
 
 def customers_checked(raw_customers: DataFrame) -> DataFrame:
@@ -93,12 +100,16 @@ def silver_customers(raw_customers: DataFrame) -> DataFrame:
 
 
 def customer_keys(raw_customers: DataFrame) -> DataFrame:
-    """Keys present in silver customers (what orders and tickets must reference)."""
-    return raw_customers.select("CustomerID").filter(F.col("CustomerID").isNotNull())
+    """Distinct keys present in silver customers (what orders and tickets must reference).
+
+    The distinct runs as a partial aggregate and leaves the keys hash
+    partitioned by CustomerID, which a shuffled semi join reuses as is.
+    """
+    return raw_customers.select("CustomerID").filter(F.col("CustomerID").isNotNull()).distinct()
 
 
 def products_checked(raw_products: DataFrame) -> DataFrame:
-    newest = _newest(raw_products, "ProductID")
+    newest = newest_versions(raw_products, "ProductID")
     cleaned = newest.select(
         "ProductID", "SKU",
         C.clean_name("ProductName").alias("ProductName"),
@@ -116,7 +127,7 @@ def silver_products(raw_products: DataFrame) -> DataFrame:
 
 
 def orders_checked(raw_orders: DataFrame, customer_keys_df: DataFrame) -> DataFrame:
-    newest = require_parent(_newest(raw_orders, "OrderID"), customer_keys_df, "CustomerID")
+    newest = require_parent(newest_versions(raw_orders, "OrderID"), customer_keys_df, "CustomerID")
     cleaned = newest.select(
         "OrderID", "CustomerID", "OrderDate",
         C.clean_channel("Channel").alias("Channel"),
@@ -131,7 +142,7 @@ def silver_orders(raw_orders: DataFrame, customer_keys_df: DataFrame) -> DataFra
 
 def order_items_checked(raw_order_items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Newest line versions with a silver order and product, before the quantity rule."""
-    newest = _newest(raw_order_items, "OrderItemID", with_updated_at=False)
+    newest = newest_versions(raw_order_items, "OrderItemID", with_updated_at=False)
     with_parents = require_parent(require_parent(newest, orders, "OrderID"), products, "ProductID")
     return _stamped(with_parents, ORDER_ITEM_COLUMNS)
 
@@ -147,7 +158,7 @@ def silver_order_items(raw_order_items: DataFrame, orders: DataFrame, products:
 
 
 def payments_checked(raw_payments: DataFrame, orders: DataFrame) -> DataFrame:
-    newest = _newest(raw_payments, "PaymentID")
+    newest = newest_versions(raw_payments, "PaymentID")
     totals = orders.select("OrderID", F.col("TotalAmount").alias("_order_total"))
     joined = newest.join(totals, "OrderID", "inner")
     attempt = Window.partitionBy("OrderID").orderBy("CreatedAt", "PaymentID")
@@ -169,7 +180,7 @@ def silver_payments(raw_payments: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def support_tickets_checked(raw_tickets: DataFrame, customer_keys_df: DataFrame) -> DataFrame:
-    newest = require_parent(_newest(raw_tickets, "TicketID"), customer_keys_df, "CustomerID")
+    newest = require_parent(newest_versions(raw_tickets, "TicketID"), customer_keys_df, "CustomerID")
     cleaned = newest.select(
         "TicketID", "CustomerID", "Subject", "Body",
         C.clean_ticket_status("Status").alias("Status"),

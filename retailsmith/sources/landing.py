@@ -105,11 +105,17 @@ def header_layout(file_headers: DataFrame, declared: list[str]) -> tuple[int, li
     return max(width, 1), extras
 
 
-def parse_landing(lines: DataFrame, entity: str, ingested_at: Column | None = None) -> DataFrame:
-    """Bronze rows of one entity from its landing records (batch or micro-batch)."""
+def parse_landing(lines: DataFrame, entity: str, ingested_at: Column | None = None,
+                  select_by_name: bool = True) -> DataFrame:
+    """Bronze rows of one entity from its landing records (batch or micro-batch).
+
+    With ``select_by_name`` only files named ``<entity>_*.csv`` are taken;
+    otherwise every record given belongs to the entity (a per-entity folder).
+    """
     schema = ENTITY_SCHEMAS[entity]
     declared = [c for c, _ in schema]
-    mine = files_of(lines, entity).dropDuplicates(["file_path", "line_number"])
+    mine = files_of(lines, entity) if select_by_name else lines
+    mine = mine.dropDuplicates(["file_path", "line_number"])
     file_headers = headers(mine)
     width, extras = header_layout(file_headers, declared)
     fields = ", ".join(f"f{i} string" for i in range(width))

@@ -310,8 +310,7 @@ def approx_order_total_quantiles(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def clickstream_delivery_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    lh = _lh(spark, base_dir)
-    return CS.clickstream_delivery_report(lh.click_records, lh.clickstream_bronze)
+    return CS.clickstream_delivery_report(_lh(spark, base_dir).click_records)
 
 
 # incremental (streaming) jobs; each run keeps its tables and checkpoint in a

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from retailsmith.functions.cleanse import clean_event_type
 from retailsmith.operators.dedup import first_per_key
-from retailsmith.sources.clickstream import RECORD_ID, is_json_object
+from retailsmith.sources.clickstream import RECORD_ID, is_event_object, parse_payload
 
 SILVER_COLUMNS = ["event_id", "event_type", "customer_id", "product_id", "session_id", "event_ts",
                   "channel", "app_version", "kafka_ts"]
@@ -143,18 +143,22 @@ def approx_top_viewed_products(events: DataFrame, k: int = 20) -> DataFrame:
     return views.orderBy(F.col("views").desc(), F.col("product_id")).limit(k)
 
 
-def clickstream_delivery_report(records: DataFrame, parsed: DataFrame) -> DataFrame:
+def clickstream_delivery_report(records: DataFrame) -> DataFrame:
     """Daily delivery health of the topic: replays, re-sends, unparsable and late records.
 
-    ``records`` are the raw topic records, ``parsed`` the distinct records
-    parsed by ``parse_events``.
+    Replays are exact copies, so records are first collapsed per record id
+    (counting the copies) and each distinct record's payload is parsed once.
     """
     copies = (records.groupBy(*RECORD_ID)
               .agg(F.count("*").alias("_copies"), F.first("kafka_ts").alias("kafka_ts"),
-                   F.max(F.coalesce(is_json_object(F.col("payload")), F.lit(False))).alias("_ok")))
+                   F.first("payload").alias("payload"))
+              .select(*RECORD_ID, "kafka_ts", "_copies", parse_payload(F.col("payload")).alias("e")))
+    ok = is_event_object(F.col("e"))
     per_day = (copies.groupBy(F.to_date("kafka_ts").alias("kafka_date"))
                .agg(F.sum("_copies").alias("records"), F.count("*").alias("distinct_records"),
-                    F.count_if(~F.col("_ok")).alias("unparsable")))
+                    F.count_if(~ok).alias("unparsable")))
+    parsed = copies.filter(ok).select(*RECORD_ID, "kafka_ts", F.col("e.event_id").alias("event_id"),
+                                      F.col("e.timestamp").try_cast("timestamp").alias("event_ts"))
     pos = F.struct("kafka_ts", "kafka_partition", "kafka_offset")
     first = (parsed.filter(F.col("event_id").isNotNull()).groupBy("event_id")
              .agg(F.min(pos).alias("_first")))

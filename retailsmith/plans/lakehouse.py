@@ -119,7 +119,10 @@ class Lakehouse:
 
     @cached_property
     def clickstream_silver(self) -> DataFrame:
-        return CS.clickstream_silver_events(self.clickstream_bronze)
+        # A replay repeats a record exactly (same event id and kafka position),
+        # so deduplicating parsed records by event id alone yields the same rows
+        # as going through the record-level bronze dedup, with one shuffle less.
+        return CS.clickstream_silver_events(CR.parse_events(self.click_records))
 
     def gold_tables(self) -> dict[str, DataFrame]:
         """The eight tables the dashboard imports."""

@@ -355,6 +355,83 @@ SELECTS.update({
 })
 
 
+# Click events: records parsed with DuckDB's JSON functions.
+CLICKS = r"""
+c_records AS (
+  SELECT kafka_topic, kafka_partition, kafka_offset, any_value(kafka_ts) AS kafka_ts,
+    any_value(payload) AS payload, count(*) AS copies
+  FROM raw_clickstream GROUP BY kafka_topic, kafka_partition, kafka_offset),
+c_valid AS (
+  SELECT *, coalesce(json_valid(payload), false) AS valid FROM c_records),
+c_flagged AS (
+  SELECT kafka_topic, kafka_partition, kafka_offset, kafka_ts, copies,
+    CASE WHEN valid THEN payload END AS payload,
+    coalesce(CASE WHEN valid THEN json_type(payload) = 'OBJECT' END, false) AS ok FROM c_valid),
+c_parsed AS (
+  SELECT kafka_topic, kafka_partition, kafka_offset, kafka_ts,
+    json_extract_string(payload, '$.event_id') AS event_id,
+    json_extract_string(payload, '$.event_type') AS event_type,
+    CASE WHEN regexp_matches(json_extract_string(payload, '$.customer_id'), '^-?[0-9]+$')
+         THEN TRY_CAST(json_extract_string(payload, '$.customer_id') AS BIGINT) END AS customer_id,
+    CASE WHEN regexp_matches(json_extract_string(payload, '$.product_id'), '^-?[0-9]+$')
+         THEN TRY_CAST(json_extract_string(payload, '$.product_id') AS BIGINT) END AS product_id,
+    json_extract_string(payload, '$.session_id') AS session_id,
+    TRY_CAST(json_extract_string(payload, '$.timestamp') AS TIMESTAMPTZ) AS event_ts,
+    json_extract_string(payload, '$.channel') AS channel,
+    json_extract_string(payload, '$.app_version') AS app_version
+  FROM (SELECT * REPLACE (CASE WHEN ok THEN payload END AS payload) FROM c_flagged) WHERE ok),
+c_first AS (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY kafka_ts, kafka_partition, kafka_offset) AS rn
+  FROM c_parsed WHERE event_id IS NOT NULL),
+c_silver AS (
+  SELECT event_id,
+    CASE WHEN regexp_replace(lower(event_type), '[^a-z]', '', 'g') = 'productview' THEN 'product_view'
+         WHEN regexp_replace(lower(event_type), '[^a-z]', '', 'g') = 'addtocart' THEN 'add_to_cart'
+         WHEN regexp_replace(lower(event_type), '[^a-z]', '', 'g') IN ('purchase', 'purchased') THEN 'purchase'
+    END AS event_type,
+    customer_id, product_id, session_id, event_ts, lower(trim(channel)) AS channel, app_version, kafka_ts
+  FROM c_first WHERE rn = 1)
+"""
+
+CLICK_SELECTS = {
+    "clickstream_silver_events": "SELECT * FROM c_silver WHERE event_type IS NOT NULL",
+    "clickstream_delivery_report": """SELECT CAST(r.kafka_ts AS DATE) AS kafka_date, sum(r.copies) AS records,
+        count(*) AS distinct_records, sum(r.copies) - count(*) AS replayed,
+        count(*) FILTER (WHERE NOT r.ok) AS unparsable,
+        count(*) FILTER (WHERE p.event_id IS NOT NULL AND EXISTS (SELECT 1 FROM c_parsed q
+          WHERE q.event_id = p.event_id AND (q.kafka_ts, q.kafka_partition, q.kafka_offset)
+            < (p.kafka_ts, p.kafka_partition, p.kafka_offset))) AS resent,
+        count(*) FILTER (WHERE p.event_ts IS NOT NULL AND p.kafka_ts - p.event_ts > INTERVAL 10 MINUTE) AS late
+      FROM c_flagged r LEFT JOIN c_parsed p ON r.kafka_topic = p.kafka_topic
+        AND r.kafka_partition = p.kafka_partition AND r.kafka_offset = p.kafka_offset
+      GROUP BY ALL""",
+    "product_view_conversion": """SELECT product_id,
+        count(*) FILTER (WHERE event_type = 'product_view') AS views,
+        count(*) FILTER (WHERE event_type = 'add_to_cart') AS carts,
+        count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+        count(DISTINCT session_id) FILTER (WHERE event_type = 'product_view') AS view_sessions,
+        count(DISTINCT session_id) FILTER (WHERE event_type = 'purchase') AS purchase_sessions,
+        CAST(count(DISTINCT session_id) FILTER (WHERE event_type = 'purchase') AS DOUBLE)
+          / nullif(count(DISTINCT session_id) FILTER (WHERE event_type = 'product_view'), 0) AS conversion
+      FROM c_silver WHERE event_type IS NOT NULL AND product_id IS NOT NULL GROUP BY product_id""",
+    "hourly_event_counts": """SELECT date_trunc('hour', event_ts) AS window_start,
+        date_trunc('hour', event_ts) + INTERVAL 1 HOUR AS window_end, event_type, count(*) AS events,
+        count(DISTINCT session_id) AS sessions, count(DISTINCT customer_id) AS customers
+      FROM c_silver WHERE event_type IS NOT NULL AND event_ts IS NOT NULL GROUP BY ALL""",
+    "session_summary": """SELECT session_id,
+        arg_min(customer_id, (event_ts IS NULL, event_ts, event_id)) FILTER (WHERE customer_id IS NOT NULL)
+          AS customer_id,
+        arg_min(channel, (event_ts IS NULL, event_ts, event_id)) AS channel,
+        min(event_ts) AS start_ts, max(event_ts) AS end_ts,
+        (epoch_us(max(event_ts)) - epoch_us(min(event_ts))) / 1e6 AS duration_seconds,
+        count(*) AS events, count(*) FILTER (WHERE event_type = 'product_view') AS views,
+        count(*) FILTER (WHERE event_type = 'add_to_cart') AS carts,
+        count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+        count(DISTINCT product_id) AS products
+      FROM c_silver WHERE event_type IS NOT NULL AND session_id IS NOT NULL GROUP BY session_id""",
+}
+
+
 def reference_sql() -> dict[str, str]:
     """Dataset name -> complete DuckDB statement over the bronze views."""
     out = {}
@@ -363,4 +440,6 @@ def reference_sql() -> dict[str, str]:
             out[name] = f"WITH {SILVER},\n{select[len('WITH '):]}"
         else:
             out[name] = f"WITH {SILVER}\n{select}"
+    for name, select in CLICK_SELECTS.items():
+        out[name] = f"WITH {CLICKS}\n{select}"
     return out

@@ -16,14 +16,25 @@ from pyspark.sql import functions as F
 RECORD_ID = ["kafka_topic", "kafka_partition", "kafka_offset"]
 KAFKA_COLUMNS = ["kafka_topic", "kafka_partition", "kafka_offset", "kafka_ts"]
 PAYLOAD_SCHEMA = ("event_id string, event_type string, customer_id string, product_id string, "
-                  "session_id string, timestamp string, channel string, app_version string")
+                  "session_id string, timestamp string, channel string, app_version string, _corrupt string")
 EVENT_COLUMNS = ["event_id", "event_type", "customer_id", "product_id", "session_id", "event_ts",
                  "channel", "app_version"]
 
 
+def parse_payload(payload: Column) -> Column:
+    """The payload parsed once: event fields as text, plus ``_corrupt`` holding
+    the raw text when it is not a JSON object (array, scalar, truncated)."""
+    return F.from_json(payload, PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
+
+
+def is_event_object(parsed: Column) -> Column:
+    """True when the parsed payload was a well-formed JSON object (NULL payload: false)."""
+    return parsed.isNotNull() & parsed["_corrupt"].isNull()
+
+
 def is_json_object(payload: Column) -> Column:
     """True when the text is a well-formed JSON object (not NULL, array, scalar or truncated)."""
-    return F.json_object_keys(payload).isNotNull()
+    return is_event_object(parse_payload(payload))
 
 
 def _integer(text: Column) -> Column:
@@ -31,10 +42,9 @@ def _integer(text: Column) -> Column:
 
 
 def parse_events(records: DataFrame) -> DataFrame:
-    """Typed event columns for records whose payload is a JSON object."""
-    e = F.from_json(F.col("payload"), PAYLOAD_SCHEMA)
-    return (records.filter(is_json_object(F.col("payload")))
-            .select(*KAFKA_COLUMNS, e.alias("e"))
+    """Typed event columns for records whose payload is a JSON object (one parse per record)."""
+    return (records.select(*KAFKA_COLUMNS, parse_payload(F.col("payload")).alias("e"))
+            .filter(is_event_object(F.col("e")))
             .select(*KAFKA_COLUMNS, "e.event_id", "e.event_type",
                     _integer(F.col("e.customer_id")).alias("customer_id"),
                     _integer(F.col("e.product_id")).alias("product_id"),

@@ -354,6 +354,71 @@ SELECTS.update({
     "customers_by_country": "SELECT Country, count(*) AS Customers FROM d_current GROUP BY Country",
 })
 
+SELECTS.update({
+    "data_quality_report": """
+      SELECT 'customers' AS dataset, 'valid_customer_id' AS rule, 'drop' AS action, count(*) AS rows_checked,
+        count(*) FILTER (WHERE CustomerID IS NULL) AS violations FROM raw_customers
+      UNION ALL SELECT 'customers', 'valid_email_format', 'warn', count(*),
+        count(*) FILTER (WHERE NOT coalesce(e IS NULL OR e LIKE '%@%.%', false))
+        FROM (SELECT nullif(lower(trim(Email)), '') AS e FROM raw_customers)
+      UNION ALL SELECT 'products', 'valid_product_id', 'drop', count(*), 0 FROM s_products
+      UNION ALL SELECT 'products', 'non_negative_price', 'warn', count(*),
+        count(*) FILTER (WHERE NOT coalesce(UnitPrice IS NULL OR UnitPrice >= 0, false)) FROM s_products
+      UNION ALL SELECT 'orders', 'valid_order_id', 'drop', count(*), 0 FROM s_orders
+      UNION ALL SELECT 'orders', 'valid_customer_reference', 'warn', count(*),
+        count(*) FILTER (WHERE CustomerID IS NULL) FROM s_orders
+      UNION ALL SELECT 'orders', 'non_negative_total', 'warn', count(*),
+        count(*) FILTER (WHERE NOT coalesce(TotalAmount IS NULL OR TotalAmount >= 0, false)) FROM s_orders
+      UNION ALL SELECT 'order_items', 'valid_order_item_id', 'drop', count(*), 0 FROM i_checked
+      UNION ALL SELECT 'order_items', 'valid_quantity', 'drop', count(*),
+        count(*) FILTER (WHERE NOT coalesce(Quantity > 0, false)) FROM i_checked
+      UNION ALL SELECT 'order_items', 'valid_unit_price', 'warn', count(*),
+        count(*) FILTER (WHERE NOT coalesce(UnitPrice IS NULL OR UnitPrice > 0, false)) FROM i_checked
+      UNION ALL SELECT 'payments', 'valid_payment_id', 'drop', count(*), 0 FROM s_payments
+      UNION ALL SELECT 'payments', 'valid_amount', 'warn', count(*),
+        count(*) FILTER (WHERE NOT coalesce(Amount IS NULL OR Amount >= 0, false)) FROM s_payments
+      UNION ALL SELECT 'support_tickets', 'valid_ticket_id', 'drop', count(*), 0 FROM s_tickets""",
+    "orphan_quarantine": """
+      SELECT 'orders' AS entity, OrderID AS record_id, CustomerID AS parent_id, 'missing_customer' AS reason
+        FROM o_ranked WHERE rn = 1 AND (CustomerID IS NULL OR CustomerID NOT IN
+          (SELECT CustomerID FROM raw_customers WHERE CustomerID IS NOT NULL))
+      UNION ALL SELECT 'order_items', OrderItemID, OrderID, 'missing_order' FROM i_ranked
+        WHERE rn = 1 AND (OrderID IS NULL OR OrderID NOT IN (SELECT OrderID FROM s_orders))
+      UNION ALL SELECT 'order_items', OrderItemID, ProductID, 'missing_product' FROM i_ranked
+        WHERE rn = 1 AND OrderID IN (SELECT OrderID FROM s_orders)
+          AND (ProductID IS NULL OR ProductID NOT IN (SELECT ProductID FROM s_products))
+      UNION ALL SELECT 'payments', PaymentID, OrderID, 'missing_order' FROM pay_ranked
+        WHERE rn = 1 AND (OrderID IS NULL OR OrderID NOT IN (SELECT OrderID FROM s_orders))
+      UNION ALL SELECT 'support_tickets', TicketID, CustomerID, 'missing_customer' FROM t_ranked
+        WHERE rn = 1 AND (CustomerID IS NULL OR CustomerID NOT IN
+          (SELECT CustomerID FROM raw_customers WHERE CustomerID IS NOT NULL))""",
+})
+
+RESCUED = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, _rescued_data AS j FROM {t} WHERE _rescued_data IS NOT NULL"""
+    for t in ["raw_customers", "raw_products", "raw_orders", "raw_order_items", "raw_payments",
+              "raw_support_tickets"])
+
+OTHER_SELECTS = {
+    "rescued_values_report": f"""WITH r AS ({RESCUED}),
+      v AS (SELECT table_name, j, CASE WHEN json_valid(j) THEN json_type(j) = 'OBJECT' ELSE false END AS obj FROM r),
+      kv AS (SELECT table_name, k AS column_name, json_extract_string(j, '$."' || k || '"') AS value
+             FROM (SELECT table_name, j, unnest(json_keys(j)) AS k FROM v WHERE obj) WHERE k <> '_file_path'
+             UNION ALL SELECT table_name, '_unparsable', j FROM v WHERE NOT obj)
+      SELECT table_name, column_name, count(*) AS rescued_rows, count(DISTINCT value) AS distinct_values,
+        min(value) AS example FROM kv GROUP BY ALL""",
+    "landing_schema_drift_report": r"""WITH h AS (
+        SELECT file_path, arrived_at, regexp_extract(regexp_extract(file_path, '([^/]*)$', 1), '^(.*?)_[0-9]', 1)
+          AS entity, string_split(regexp_replace(line, '$', ''), ',') AS cols
+        FROM landing_csv_lines WHERE line_number = 1),
+      c AS (SELECT entity, file_path, arrived_at, unnest(cols) AS column_name,
+              unnest(generate_series(1, len(cols))) AS pos FROM h)
+      SELECT c.entity, c.column_name, count(DISTINCT c.file_path) AS files_with, t.n AS files_total,
+        min(c.arrived_at) AS first_seen, list_sort(list(DISTINCT CAST(c.pos AS INTEGER))) AS positions
+      FROM c JOIN (SELECT entity, count(*) AS n FROM h GROUP BY entity) t ON c.entity = t.entity
+      GROUP BY c.entity, c.column_name, t.n""",
+}
+
 
 # Click events: records parsed with DuckDB's JSON functions.
 CLICKS = r"""
@@ -442,4 +507,5 @@ def reference_sql() -> dict[str, str]:
             out[name] = f"WITH {SILVER}\n{select}"
     for name, select in CLICK_SELECTS.items():
         out[name] = f"WITH {CLICKS}\n{select}"
+    out.update(OTHER_SELECTS)
     return out

@@ -225,8 +225,8 @@ def order_lines_enriched(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # quality and reconciliation reports
 def _raw_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
-    from retailsmith.sources.tables import RAW_KEYS, read_table
-    return {name: read_table(spark, base_dir, name) for name in RAW_KEYS}
+    from retailsmith.sources.tables import RAW_KEYS, read_table, spread
+    return {name: spread(read_table(spark, base_dir, name)) for name in RAW_KEYS}
 
 
 def data_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -384,9 +384,10 @@ def silver_customers_incremental(spark: SparkSession, base_dir: str) -> DataFram
 
 # exports, extraction and the daily job
 def publish_gold_exports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The eight gold tables exported for the BI tool; (table_name, row_count) of what was written."""
+    from retailsmith.plans.refresh import publish_gold
     from retailsmith.session import fresh_dir
-    from retailsmith.sources.sinks import publish_tables
-    return publish_tables(spark, _lh(spark, base_dir).gold_tables(), fresh_dir(spark, "gold-export"))
+    return publish_gold(spark, _lh(spark, base_dir), fresh_dir(spark, "gold-export"))
 
 
 def silver_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -421,3 +422,21 @@ def medallion_daily_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     from retailsmith.plans.refresh import daily_refresh
     from retailsmith.session import fresh_dir
     return daily_refresh(spark, base_dir, fresh_dir(spark, "daily-refresh"))
+
+
+def _click_streams(spark: SparkSession, base_dir: str, through: str) -> dict[str, DataFrame]:
+    from retailsmith.session import fresh_dir
+    from retailsmith.sources.tables import CLICKSTREAM, stream_table
+    from retailsmith.streaming.clickstream import run_clickstream
+    return run_clickstream(spark, stream_table(spark, base_dir, CLICKSTREAM), fresh_dir(spark, "clickstream"),
+                           through=through)
+
+
+def clickstream_silver_events_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Silver click events produced by the checkpointed bronze and silver streams."""
+    return _click_streams(spark, base_dir, "silver")["silver"]
+
+
+def hourly_event_counts_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly counts maintained by the checkpointed click streams (late events update their hour)."""
+    return _click_streams(spark, base_dir, "hourly")["hourly"]

@@ -16,7 +16,7 @@ from retailsmith.plans import clickstream as CS
 from retailsmith.plans import gold as G
 from retailsmith.plans import silver as S
 from retailsmith.sources import clickstream as CR
-from retailsmith.sources.tables import CLICKSTREAM, read_table
+from retailsmith.sources.tables import CLICKSTREAM, read_table, spread
 
 
 class Lakehouse:
@@ -35,7 +35,7 @@ class Lakehouse:
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:
-            self._raw[name] = read_table(self.spark, self.base_dir, name)
+            self._raw[name] = spread(read_table(self.spark, self.base_dir, name))
         return self._raw[name]
 
     # silver
@@ -111,7 +111,8 @@ class Lakehouse:
     # click events
     @cached_property
     def click_records(self) -> DataFrame:
-        return self.raw(CLICKSTREAM)
+        # Parsing JSON payloads is the costly step; spread a thinly split input first.
+        return spread(self.raw(CLICKSTREAM))
 
     @cached_property
     def clickstream_bronze(self) -> DataFrame:

@@ -183,6 +183,7 @@ SELECTS = {
     "dim_customer": "SELECT * FROM d_customer",
     "dim_customer_current": "SELECT * FROM d_current",
     "dim_product": "SELECT * FROM d_product",
+    "dim_date": "SELECT * FROM d_date",
     "fact_orders": "SELECT * FROM f_orders",
     "fact_order_items": """SELECT OrderItemID, OrderID, ProductID, Quantity, UnitPrice,
         CAST(round(Quantity * UnitPrice, 2) AS DECIMAL(21, 2)) AS LineTotalAmount, CreatedAt FROM s_items""",
@@ -409,7 +410,8 @@ OTHER_SELECTS = {
         min(value) AS example FROM kv GROUP BY ALL""",
     "landing_schema_drift_report": r"""WITH h AS (
         SELECT file_path, arrived_at, regexp_extract(regexp_extract(file_path, '([^/]*)$', 1), '^(.*?)_[0-9]', 1)
-          AS entity, string_split(regexp_replace(line, '$', ''), ',') AS cols
+          AS entity, string_split(regexp_replace(line, '
+$', ''), ',') AS cols
         FROM landing_csv_lines WHERE line_number = 1),
       c AS (SELECT entity, file_path, arrived_at, unnest(cols) AS column_name,
               unnest(generate_series(1, len(cols))) AS pos FROM h)

@@ -31,6 +31,28 @@ def _count(spark: SparkSession, layer: str, name: str, path: str) -> DataFrame:
             .select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count"))
 
 
+def stored_silver(spark: SparkSession, lakehouse: Lakehouse, silver_dir: str) -> tuple[Lakehouse, list[DataFrame]]:
+    """Write the six silver datasets once and return a lakehouse reading them back.
+
+    Several gold tables read each silver dataset; storing silver first means
+    each is computed once instead of once per gold table.
+    """
+    counts = []
+    for name in SILVER:
+        path = f"{silver_dir}/{name}"
+        getattr(lakehouse, name).write.mode("overwrite").parquet(path)
+        counts.append(_count(spark, "silver", name, path))
+    tables = {name: spark.read.parquet(f"{silver_dir}/{name}") for name in SILVER}
+    tables["customer_keys"] = tables["silver_customers"].select("CustomerID").distinct()
+    return Lakehouse(spark, None, tables), counts
+
+
+def publish_gold(spark: SparkSession, lakehouse: Lakehouse, root: str) -> DataFrame:
+    """Store silver, build the eight gold tables from it and publish them as one export."""
+    gold, _ = stored_silver(spark, lakehouse, f"{root}/silver")
+    return publish_tables(spark, gold.gold_tables(), f"{root}/gold")
+
+
 def daily_refresh(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
     root = root.rstrip("/")
     entities = [name[len("raw_"):] for name in RAW_KEYS]
@@ -41,16 +63,8 @@ def daily_refresh(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
         stored = read_table(spark, base_dir, raw_name)
         landed = bronze_table(spark, f"{root}/landing_bronze", raw_name[len("raw_"):])
         bronze[raw_name] = stored.unionByName(landed.select(*stored.columns))
-    counts = []
-    lh = Lakehouse(spark, None, bronze)
-    for name in SILVER:
-        path = f"{root}/silver/{name}"
-        getattr(lh, name).write.mode("overwrite").parquet(path)
-        counts.append(_count(spark, "silver", name, path))
+    gold, counts = stored_silver(spark, Lakehouse(spark, None, bronze), f"{root}/silver")
     data_quality_report(bronze).write.mode("overwrite").parquet(f"{root}/silver/_expectations")
-    stored_silver = {name: spark.read.parquet(f"{root}/silver/{name}") for name in SILVER}
-    stored_silver["customer_keys"] = stored_silver["silver_customers"].select("CustomerID")
-    gold = Lakehouse(spark, None, stored_silver)
     published = publish_tables(spark, gold.gold_tables(), f"{root}/gold")
     report = published.select(F.lit("gold").alias("layer"), "table_name", "row_count")
     for c in counts:

@@ -36,6 +36,20 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input read in fewer splits than the cluster has cores.
+
+    A table stored as one small file (one row group) is read by one task; when
+    the next step is CPU-heavy (JSON parsing), a round-robin repartition to the
+    default parallelism lets every core work.  An input that already has
+    enough splits, as any large table does, is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether a path is a folder, asked of the Hadoop file system that holds it."""
     jvm = spark.sparkContext._jvm

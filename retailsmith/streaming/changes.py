@@ -31,9 +31,13 @@ def _start(stream: DataFrame, apply, checkpoint: str, name: str, available_now:
 
 
 def ingest_csv_changes(spark: SparkSession, landing_dir: str, entity: str, table_dir: str,
-                       checkpoint: str, available_now: bool = True):
-    files = (spark.readStream.format("text").option("wholetext", True)
-             .option("recursiveFileLookup", True).load(landing_dir))
+                       checkpoint: str, available_now: bool = True, pattern: str | None = None):
+    """Start the CSV change ingest; ``pattern`` (a file-name glob such as
+    ``orders_*.csv``) routes files of a shared folder to this entity."""
+    reader = spark.readStream.format("text").option("wholetext", True).option("recursiveFileLookup", True)
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    files = reader.load(landing_dir)
     files = with_file_columns(files).select("file_path", "arrived_at", "value")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -69,10 +73,11 @@ def ingest_parquet_changes(spark: SparkSession, landing_dir: str, entity: str, t
 
 
 def ingest_change_batches(spark: SparkSession, landing_dir: str, entity: str, fmt: str, table_dir: str,
-                          checkpoint: str, schema=None) -> None:
+                          checkpoint: str, schema=None, pattern: str | None = None) -> None:
     """Run one catch-up pass over the entity's change folder (``fmt`` is csv or parquet)."""
     if fmt == "csv":
-        run_to_completion(ingest_csv_changes(spark, landing_dir, entity, table_dir, checkpoint))
+        run_to_completion(ingest_csv_changes(spark, landing_dir, entity, table_dir, checkpoint,
+                                             pattern=pattern))
     elif fmt == "parquet":
         run_to_completion(ingest_parquet_changes(spark, landing_dir, entity, table_dir, checkpoint, schema))
     else:

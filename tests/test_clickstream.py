@@ -119,3 +119,26 @@ def test_approximate_measures_within_bounds(spark):
     bad = approx.join(exact, "event_date").filter("abs(active_customers - n) > 0.05 * n")
     assert bad.count() == 0
     assert jobs.approx_top_viewed_products(spark, folder).count() == 20
+
+
+def test_bronze_stream_takes_each_record_once_across_runs(spark, scratch_dir):
+    from retailsmith.streaming.clickstream import bronze_events, stream_clickstream_bronze
+    from retailsmith.streaming.tables import run_to_completion
+    folder = data_dir("odd")
+    raw = spark.read.parquet(os.path.join(folder, "raw_clickstream.parquet"))
+    root = os.path.join(scratch_dir, "click-bronze-replays")
+    src = os.path.join(root, "topic")
+    cut = raw.selectExpr("percentile_approx(kafka_offset, 0.5)").first()[0]
+    raw.filter(raw.kafka_offset <= cut).write.mode("append").parquet(src)
+
+    def run():
+        stream = spark.readStream.schema(raw.schema).parquet(src)
+        run_to_completion(stream_clickstream_bronze(stream, root))
+        return bronze_events(spark, root)
+
+    run()
+    # The second landing replays every record already taken, then adds the rest.
+    raw.write.mode("append").parquet(src)
+    got = run()
+    want = jobs.clickstream_bronze(spark, folder)
+    assert_same_rows(spark_rows(got), spark_rows(want), "bronze after replay")

@@ -4,7 +4,8 @@
    (a rerun ingests nothing twice).
 2. Each entity's bronze is the stored feed plus the newly landed rows.
 3. The six silver datasets are written once to storage (several gold tables
-   read each of them) and the expectation counts are written beside them.
+   read each of them); the expectation counts of the run are appended, with
+   the run time, to ``quality/expectations`` beside them.
 4. Gold is built from the stored silver and published as one export.
 
 Returns one row per written table: layer, table_name, row_count.
@@ -12,6 +13,8 @@ Returns one row per written table: layer, table_name, row_count.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,7 +67,9 @@ def daily_refresh(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
         landed = bronze_table(spark, f"{root}/landing_bronze", raw_name[len("raw_"):])
         bronze[raw_name] = stored.unionByName(landed.select(*stored.columns))
     gold, counts = stored_silver(spark, Lakehouse(spark, None, bronze), f"{root}/silver")
-    data_quality_report(bronze).write.mode("overwrite").parquet(f"{root}/silver/_expectations")
+    run_at = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
+    (data_quality_report(bronze).select(run_at.alias("run_at"), "*")
+     .write.mode("append").parquet(f"{root}/quality/expectations"))
     published = publish_tables(spark, gold.gold_tables(), f"{root}/gold")
     report = published.select(F.lit("gold").alias("layer"), "table_name", "row_count")
     for c in counts:

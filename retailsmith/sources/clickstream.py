@@ -67,3 +67,22 @@ def clickstream_bronze(records: DataFrame) -> DataFrame:
     ``retailsmith.streaming.clickstream``).
     """
     return parse_events(records.dropDuplicates(RECORD_ID))
+
+
+def read_topic(spark, bootstrap_servers: str, topic: str, starting_offsets: str = "earliest",
+               max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """A Kafka topic as a stream of records shaped like the landed topic table.
+
+    Needs the Spark Kafka connector on the classpath.  The result feeds
+    ``streaming.clickstream.stream_clickstream_bronze`` unchanged; the
+    checkpoint then holds the consumed offsets.
+    """
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("subscribe", topic).option("startingOffsets", starting_offsets))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    return reader.load().select(
+        F.col("topic").alias("kafka_topic"), F.col("partition").alias("kafka_partition"),
+        F.col("offset").alias("kafka_offset"), F.col("timestamp").alias("kafka_ts"),
+        F.col("key").cast("string").alias("kafka_key"), F.col("value").cast("string").alias("payload"))

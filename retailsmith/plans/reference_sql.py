@@ -356,6 +356,18 @@ SELECTS.update({
 })
 
 SELECTS.update({
+    "customer_history_incremental": "SELECT * FROM d_customer",
+    "silver_csv_export": """SELECT OrderID, CustomerID, OrderDate, Channel, Status, TotalAmount, CreatedAt,
+        UpdatedAt FROM s_orders""",
+    "publish_gold_exports": """
+      SELECT 'dim_customer' AS table_name, count(*) AS row_count FROM d_customer
+      UNION ALL SELECT 'dim_customer_current', count(*) FROM d_current
+      UNION ALL SELECT 'dim_product', count(*) FROM d_product
+      UNION ALL SELECT 'dim_date', count(*) FROM d_date
+      UNION ALL SELECT 'fact_orders', count(*) FROM f_orders
+      UNION ALL SELECT 'fact_payments', count(*) FROM s_payments
+      UNION ALL SELECT 'fact_support_tickets', count(*) FROM f_tickets
+      UNION ALL SELECT 'customer_segment_changes', count(*) FROM seg_changes""",
     "data_quality_report": """
       SELECT 'customers' AS dataset, 'valid_customer_id' AS rule, 'drop' AS action, count(*) AS rows_checked,
         count(*) FILTER (WHERE CustomerID IS NULL) AS violations FROM raw_customers
@@ -401,6 +413,9 @@ RESCUED = " UNION ALL ".join(
               "raw_support_tickets"])
 
 OTHER_SELECTS = {
+    "incremental_extract_since_watermark": """SELECT * FROM raw_orders
+      WHERE UpdatedAt > TIMESTAMPTZ '2025-12-01 00:00:00+00'""",
+    "enforce_layer_schema": "SELECT * FROM raw_orders",
     "rescued_values_report": f"""WITH r AS ({RESCUED}),
       v AS (SELECT table_name, j, CASE WHEN json_valid(j) THEN json_type(j) = 'OBJECT' ELSE false END AS obj FROM r),
       kv AS (SELECT table_name, k AS column_name, json_extract_string(j, '$."' || k || '"') AS value
@@ -485,6 +500,10 @@ CLICK_SELECTS = {
         date_trunc('hour', event_ts) + INTERVAL 1 HOUR AS window_end, event_type, count(*) AS events,
         count(DISTINCT session_id) AS sessions, count(DISTINCT customer_id) AS customers
       FROM c_silver WHERE event_type IS NOT NULL AND event_ts IS NOT NULL GROUP BY ALL""",
+    "clickstream_bronze": "SELECT * FROM c_parsed",
+    "approx_top_viewed_products": """SELECT product_id, CAST(count(*) AS DOUBLE) AS views FROM c_silver
+      WHERE event_type = 'product_view' AND product_id IS NOT NULL GROUP BY product_id
+      ORDER BY views DESC, product_id LIMIT 20""",
     "session_summary": """SELECT session_id,
         arg_min(customer_id, (event_ts IS NULL, event_ts, event_id)) FILTER (WHERE customer_id IS NOT NULL)
           AS customer_id,

@@ -1,4 +1,7 @@
-"""Edge cases of the cleansing expressions and silver rules on hand-made rows."""
+"""Edge cases of the cleansing expressions and silver rules on hand-made rows.
+
+All names, emails and phone numbers below are made up for the test.
+"""
 
 from __future__ import annotations
 

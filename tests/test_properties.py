@@ -49,7 +49,9 @@ def test_history_is_well_formed_and_order_free(spark, changes, seed):
     shuffled = list(rows)
     seed.shuffle(shuffled)
     h2 = G.dim_customer(silver_customers(spark.createDataFrame(shuffled, RAW_DDL))).collect()
-    assert sorted(map(tuple, h)) == sorted(map(tuple, h2))
+    def key(r):
+        return [(x is None, str(x)) for x in r]
+    assert sorted(map(tuple, h), key=key) == sorted(map(tuple, h2), key=key)
     by_key = {}
     for r in h:
         by_key.setdefault(r["CustomerID"], []).append((r["__START_AT"], r["__END_AT"]))

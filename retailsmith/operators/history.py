@@ -7,9 +7,9 @@ overlap.  Late changes take their place by sequence, not by arrival, and
 repeated changes collapse, because the history is a function of the set of
 change rows only.
 
-Each step is one shuffle on the key: duplicates are collapsed with a partial
-aggregate, the intervals come from a ``lead`` window whose partitions hold a
-single key's versions.
+Each step is one shuffle on the key: duplicates are collapsed with a top-1
+per (key, sequence) that is pre-limited before the shuffle, and the intervals
+come from a ``lead`` window whose partitions hold a single key's versions.
 """
 
 from __future__ import annotations
@@ -47,7 +47,7 @@ def current_versions(changes: DataFrame, key: str, sequence: str, columns: Seque
     """The version a key would have open now: greatest sequence, then arrival.
 
     Equal to ``scd2_versions(...)`` filtered on ``__END_AT IS NULL`` but done
-    with a single partial aggregate, without the interval window.
+    with a single top-1-per-key pass, without the interval window.
     """
     columns = list(columns)
     rows = changes.filter(F.col(sequence).isNotNull()).select(*columns, arrival)

@@ -1,12 +1,15 @@
 """Writing results out: BI exports, CSV for tools that cannot read tables.
 
-Exports are written to a new folder per run and published by writing a
-small pointer table last, so a reader following the pointer never sees a
-half-written export; a failed run leaves the previous export in place.
+Exports are written to a new folder per run and published by appending one
+row to a publish log last; readers follow the newest row.  An appended file
+appears whole (the commit protocol renames it into place), so a reader never
+sees a half-written export or a missing pointer, and a failed run leaves the
+previous export current.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +27,7 @@ CSV_OPTIONS = {
 
 
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], export_root: str) -> DataFrame:
-    """Write every table to ``<root>/runs/<run>/<name>`` and point ``<root>/current`` at the run.
+    """Write every table to ``<root>/runs/<run>/<name>``, then log the run in ``<root>/published``.
 
     Returns (table_name, row_count), counted from the written folders.
     """
@@ -32,8 +35,9 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], export_roo
     run_dir = f"{export_root.rstrip('/')}/runs/{run}"
     for name, df in tables.items():
         df.write.mode("error").parquet(f"{run_dir}/{name}")
-    spark.createDataFrame([(run, run_dir)], "run string, path string").write.mode("overwrite") \
-        .parquet(f"{export_root.rstrip('/')}/current")
+    published_at = dt.datetime.now(dt.timezone.utc)
+    spark.createDataFrame([(run, run_dir, published_at)], "run string, path string, published_at timestamp") \
+        .write.mode("append").parquet(f"{export_root.rstrip('/')}/published")
     report = None
     for name in tables:
         part = spark.read.parquet(f"{run_dir}/{name}").agg(F.count(F.lit(1)).alias("row_count")) \
@@ -43,8 +47,9 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], export_roo
 
 
 def current_export(spark: SparkSession, export_root: str, name: str) -> DataFrame:
-    """Read one table of the currently published export."""
-    path = spark.read.parquet(f"{export_root.rstrip('/')}/current").first()["path"]
+    """Read one table of the most recently published export."""
+    log = spark.read.parquet(f"{export_root.rstrip('/')}/published")
+    path = log.orderBy(F.col("published_at").desc(), F.col("run").desc()).first()["path"]
     return spark.read.parquet(f"{path}/{name}")
 
 

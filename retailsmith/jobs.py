@@ -10,13 +10,26 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from retailsmith.operators.schema import enforce_schema
 from retailsmith.plans import clickstream as CS
 from retailsmith.plans import gold as G
 from retailsmith.plans import metrics as M
 from retailsmith.plans import reports as R
 from retailsmith.plans.lakehouse import Lakehouse
-
+from retailsmith.plans.refresh import daily_refresh, publish_gold
+from retailsmith.session import fresh_dir
+from retailsmith.sources.extract import extract_since_mark
+from retailsmith.sources.landing import landing_schema_drift_report as drift
+from retailsmith.sources.sinks import export_csv, read_csv_export
+from retailsmith.sources.tables import (CLICKSTREAM, LANDING_LINES, RAW_KEYS, declared_schema, read_table,
+                                        spread, stream_table)
+from retailsmith.streaming.clickstream import bronze_events, run_clickstream, stream_clickstream_bronze
+from retailsmith.streaming.history import run_customer_history
+from retailsmith.streaming.landing import bronze_from_landing
+from retailsmith.streaming.silver import run_silver_customers
+from retailsmith.streaming.tables import run_to_completion
 
 def _lh(spark: SparkSession, base_dir: str) -> Lakehouse:
     return Lakehouse(spark, base_dir)
@@ -101,7 +114,6 @@ def tracked_attribute_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def customer_versions_lookup(spark: SparkSession, base_dir: str, customer_id: int = 2) -> DataFrame:
     """All history versions of one customer, oldest first."""
-    from pyspark.sql import functions as F
     h = _lh(spark, base_dir).dim_customer
     return h.filter(F.col("CustomerID") == F.lit(customer_id).cast("bigint")).orderBy("__START_AT")
 
@@ -225,7 +237,6 @@ def order_lines_enriched(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # quality and reconciliation reports
 def _raw_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
-    from retailsmith.sources.tables import RAW_KEYS, read_table, spread
     return {name: spread(read_table(spark, base_dir, name)) for name in RAW_KEYS}
 
 
@@ -316,9 +327,6 @@ def clickstream_delivery_report(spark: SparkSession, base_dir: str) -> DataFrame
 # incremental (streaming) jobs; each run keeps its tables and checkpoint in a
 # fresh folder under the shared spark.checkpoint.dir
 def _bronze_from_landing(spark: SparkSession, base_dir: str, entity: str) -> DataFrame:
-    from retailsmith.session import fresh_dir
-    from retailsmith.sources.tables import LANDING_LINES, stream_table
-    from retailsmith.streaming.landing import bronze_from_landing
     root = fresh_dir(spark, f"bronze-{entity}")
     lines = stream_table(spark, base_dir, LANDING_LINES)
     return bronze_from_landing(spark, lines, entity, f"{root}/tables", f"{root}/checkpoint")
@@ -349,34 +357,22 @@ def bronze_support_tickets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def landing_schema_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    from retailsmith.sources.landing import landing_schema_drift_report as drift
-    from retailsmith.sources.tables import LANDING_LINES, read_table
     return drift(read_table(spark, base_dir, LANDING_LINES))
 
 
 def clickstream_bronze(spark: SparkSession, base_dir: str) -> DataFrame:
-    from retailsmith.session import fresh_dir
-    from retailsmith.sources.tables import CLICKSTREAM, stream_table
-    from retailsmith.streaming.clickstream import bronze_events, stream_clickstream_bronze
-    from retailsmith.streaming.tables import run_to_completion
     root = fresh_dir(spark, "clickstream")
     run_to_completion(stream_clickstream_bronze(stream_table(spark, base_dir, CLICKSTREAM), root))
     return bronze_events(spark, root)
 
 
 def customer_history_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
-    from retailsmith.session import fresh_dir
-    from retailsmith.sources.tables import stream_table
-    from retailsmith.streaming.history import run_customer_history
     root = fresh_dir(spark, "customer-history")
     return run_customer_history(spark, stream_table(spark, base_dir, "raw_customers"), root)
 
 
 def silver_customers_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
     """Silver customers produced by the checkpointed stream over bronze customers."""
-    from retailsmith.session import fresh_dir
-    from retailsmith.sources.tables import stream_table
-    from retailsmith.streaming.silver import run_silver_customers
     root = fresh_dir(spark, "silver-customers")
     return run_silver_customers(spark, stream_table(spark, base_dir, "raw_customers"),
                                 f"{root}/table", f"{root}/checkpoint")
@@ -385,15 +381,11 @@ def silver_customers_incremental(spark: SparkSession, base_dir: str) -> DataFram
 # exports, extraction and the daily job
 def publish_gold_exports(spark: SparkSession, base_dir: str) -> DataFrame:
     """The eight gold tables exported for the BI tool; (table_name, row_count) of what was written."""
-    from retailsmith.plans.refresh import publish_gold
-    from retailsmith.session import fresh_dir
     return publish_gold(spark, _lh(spark, base_dir), fresh_dir(spark, "gold-export"))
 
 
 def silver_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Silver orders written as headered CSV without audit columns, read back typed."""
-    from retailsmith.session import fresh_dir
-    from retailsmith.sources.sinks import export_csv, read_csv_export
     orders = _lh(spark, base_dir).silver_orders
     path = fresh_dir(spark, "silver-orders-csv")
     helpers = ["_ingested_at", "_processed_at"]
@@ -405,29 +397,20 @@ def incremental_extract_since_watermark(spark: SparkSession, base_dir: str,
                                         last_mark: dt.datetime = dt.datetime(2025, 12, 1, tzinfo=dt.timezone.utc)
                                         ) -> DataFrame:
     """raw_orders rows changed after the mark; the next mark is stored for the next run."""
-    from retailsmith.session import fresh_dir
-    from retailsmith.sources.extract import extract_since_mark
     orders = _lh(spark, base_dir).raw("raw_orders")
     return extract_since_mark(spark, orders, "UpdatedAt", fresh_dir(spark, "orders-mark"), last_mark)
 
 
 def enforce_layer_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bronze orders held to their declared schema (additions pass, type changes are refused)."""
-    from retailsmith.operators.schema import enforce_schema
-    from retailsmith.sources.tables import declared_schema
     return enforce_schema(_lh(spark, base_dir).raw("raw_orders"), declared_schema("raw_orders"))
 
 
 def medallion_daily_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    from retailsmith.plans.refresh import daily_refresh
-    from retailsmith.session import fresh_dir
     return daily_refresh(spark, base_dir, fresh_dir(spark, "daily-refresh"))
 
 
 def _click_streams(spark: SparkSession, base_dir: str, through: str) -> dict[str, DataFrame]:
-    from retailsmith.session import fresh_dir
-    from retailsmith.sources.tables import CLICKSTREAM, stream_table
-    from retailsmith.streaming.clickstream import run_clickstream
     return run_clickstream(spark, stream_table(spark, base_dir, CLICKSTREAM), fresh_dir(spark, "clickstream"),
                            through=through)
 

@@ -50,9 +50,16 @@ def violation_counts(df: DataFrame, rules: Sequence[Expectation]) -> DataFrame:
     return counts.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
+def violation_metrics(rules: Sequence[Expectation]) -> list[Column]:
+    """Aggregate columns counting rows checked and each rule's violations."""
+    return [F.count(F.lit(1)).alias("rows_checked")] + [F.count_if(~r.holds()).alias(r.rule) for r in rules]
+
+
 def observe_violations(df: DataFrame, rules: Sequence[Expectation], name: str) -> tuple[DataFrame, Observation]:
-    """Attach rule counters to ``df``; read them from the Observation after an action."""
+    """Attach rule counters to a batch ``df``; read them from the Observation after an action.
+
+    On a stream use ``df.observe(name, *violation_metrics(rules))``: the
+    counts then appear in each micro-batch's progress report.
+    """
     obs = Observation(name)
-    metrics = [F.count(F.lit(1)).alias("rows_checked")]
-    metrics += [F.count_if(~r.holds()).alias(r.rule) for r in rules]
-    return df.observe(obs, *metrics), obs
+    return df.observe(obs, *violation_metrics(rules)), obs

@@ -10,10 +10,9 @@ reruns and restarts.  Expectation counts ride on the same plan through
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from retailsmith.plans.silver import EXPECTATIONS, customers_checked
-from retailsmith.operators.quality import apply_drops
+from retailsmith.operators.quality import apply_drops, violation_metrics
 from retailsmith.streaming.tables import run_to_completion
 
 
@@ -21,8 +20,7 @@ def stream_silver_customers(raw_customers_stream: DataFrame, table_dir: str, che
                             available_now: bool = True):
     checked = customers_checked(raw_customers_stream)
     rules = EXPECTATIONS["customers"]
-    observed = checked.observe("customers_expectations", F.count(F.lit(1)).alias("rows_checked"),
-                               *[F.count_if(~r.holds()).alias(r.rule) for r in rules])
+    observed = checked.observe("customers_expectations", *violation_metrics(rules))
     writer = (apply_drops(observed, rules).writeStream.format("parquet")
               .option("checkpointLocation", checkpoint).option("path", table_dir)
               .outputMode("append").queryName("silver_customers"))

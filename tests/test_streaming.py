@@ -46,3 +46,18 @@ def test_click_streams_over_parts_equal_batch(spark, scratch_dir):
     assert_same_rows(spark_rows(out["bronze"]), spark_rows(jobs.clickstream_bronze(spark, folder)), "bronze")
     assert_same_rows(spark_rows(out["silver"]), spark_rows(jobs.clickstream_silver_events(spark, folder)), "silver")
     assert_same_rows(spark_rows(out["hourly"]), spark_rows(jobs.hourly_event_counts(spark, folder)), "hourly")
+
+
+def test_silver_customer_stream_reports_expectation_counts(spark, scratch_dir):
+    from retailsmith.streaming.silver import stream_silver_customers
+    from retailsmith.streaming.tables import run_to_completion
+    folder = data_dir("odd")
+    raw = spark.read.parquet(os.path.join(folder, "raw_customers.parquet"))
+    root = os.path.join(scratch_dir, "silver-customers-metrics")
+    raw.write.parquet(os.path.join(root, "log"))
+    stream = spark.readStream.schema(raw.schema).parquet(os.path.join(root, "log"))
+    q = run_to_completion(stream_silver_customers(stream, os.path.join(root, "table"), os.path.join(root, "cp")))
+    observed = [p["observedMetrics"]["customers_expectations"] for p in q.recentProgress
+                if p.get("observedMetrics")]
+    assert sum(m["rows_checked"] for m in observed) == raw.count()
+    assert sum(m["valid_customer_id"] for m in observed) == raw.filter("CustomerID IS NULL").count()

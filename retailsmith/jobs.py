@@ -108,6 +108,10 @@ def customer_segment_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return _lh(spark, base_dir).customer_segment_changes
 
 
+def ordered_segment_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return G.ordered_segment_history(_lh(spark, base_dir).customer_segment_changes)
+
+
 def tracked_attribute_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return G.tracked_attribute_history(_lh(spark, base_dir).dim_customer)
 

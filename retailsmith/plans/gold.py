@@ -51,6 +51,11 @@ def customer_segment_changes(history: DataFrame) -> DataFrame:
                     F.col("_end").alias("EndDate"), F.col("_change").alias("ChangeDate"))
 
 
+def ordered_segment_history(changes: DataFrame) -> DataFrame:
+    """Segment changes sorted by customer, then start (a range-partitioned global sort)."""
+    return changes.orderBy("CustomerID", "StartDate")
+
+
 def tracked_attribute_history(history: DataFrame) -> DataFrame:
     """Versions that open only when Segment, City or Country change."""
     return H.tracked_history(history, "CustomerID", ["Segment", "City", "Country"],

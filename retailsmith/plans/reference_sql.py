@@ -198,6 +198,7 @@ SELECTS = {
       FROM s_orders o LEFT JOIN d_customer d ON o.CustomerID = d.CustomerID
         AND d.__START_AT <= o.OrderDate AND (d.__END_AT IS NULL OR o.OrderDate < d.__END_AT)""",
     "customer_segment_changes": "SELECT * FROM seg_changes",
+    "ordered_segment_history": "SELECT * FROM seg_changes ORDER BY CustomerID, StartDate",
     "customer_versions_lookup": "SELECT * FROM d_customer WHERE CustomerID = 2",
     "kpi_total_revenue": "SELECT CAST(sum(TotalAmount) AS DECIMAL(22, 2)) AS TotalRevenue FROM s_orders",
     "kpi_average_order_value": """SELECT CAST(sum(TotalAmount) / nullif(count(DISTINCT OrderID), 0) AS DOUBLE)

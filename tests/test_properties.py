@@ -21,7 +21,8 @@ CLEANERS = {
     "segment": C.clean_segment, "category": C.clean_category, "channel": C.clean_channel,
     "priority": C.clean_priority, "ticket_status": C.clean_ticket_status, "event_type": C.clean_event_type,
 }
-SLOW = settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+SLOW = settings(max_examples=15, deadline=None, derandomize=True,
+                suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 
 @SLOW

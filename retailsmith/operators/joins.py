@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -36,15 +36,21 @@ def missing_parent(child: DataFrame, parent_keys: DataFrame, child_key: str,
 
 def point_in_time_join(facts: DataFrame, versions: DataFrame, key: str, at: str,
                        attributes: Sequence[str], start: str = "__START_AT",
-                       end: str = "__END_AT", prefix: str = "") -> DataFrame:
+                       end: str = "__END_AT", prefix: str = "",
+                       extend_first: bool = False) -> DataFrame:
     """Attach the attributes of the version valid at ``facts[at]``.
 
     Left join on the key with ``start <= at < end`` (``end`` NULL = open).
     Versions of one key do not overlap, so a fact matches at most one version
-    and is never repeated; facts with no covering version get NULLs.
+    and is never repeated; facts with no covering version get NULLs.  With
+    ``extend_first`` a key's first version also covers everything before its
+    start (for facts older than the first recorded version).
     """
     v = versions.select(F.col(key).alias("_vk"), F.col(start).alias("_vs"), F.col(end).alias("_ve"),
                         *[F.col(a).alias(f"{prefix}{a}") for a in attributes])
-    cond = ((facts[key] == v["_vk"]) & (v["_vs"] <= facts[at])
+    if extend_first:
+        first = F.lag("_vs").over(Window.partitionBy("_vk").orderBy("_vs")).isNull()
+        v = v.withColumn("_vs", F.when(first, F.lit(None).cast("timestamp")).otherwise(F.col("_vs")))
+    cond = ((facts[key] == v["_vk"]) & facts[at].isNotNull() & (v["_vs"].isNull() | (v["_vs"] <= facts[at]))
             & (v["_ve"].isNull() | (facts[at] < v["_ve"])))
     return facts.join(v, cond, "left").drop("_vk", "_vs", "_ve")

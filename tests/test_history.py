@@ -94,3 +94,19 @@ def test_incremental_history_equals_batch_for_any_split(spark, scratch_dir):
     h = history_table(spark, os.path.join(root, "history"))
     assert h.groupBy("CustomerID").agg(F.count_if(F.col("__END_AT").isNull()).alias("n")) \
         .filter("n != 1").count() == 0
+
+
+def test_point_in_time_join_boundaries_and_extension(spark):
+    from retailsmith.operators.joins import point_in_time_join
+    rows = [change(1, "Regular", T1, T1), change(1, "VIP", T3, T3), change(3, "VIP", T1, T1)]
+    h = history_of(spark, rows)
+    before = T1 - dt.timedelta(days=1)
+    # Made-up orders: before the first version, at each boundary, inside, and unknown customer.
+    facts = spark.createDataFrame([(10, 1, before), (11, 1, T1), (12, 1, T2), (13, 1, T3), (14, 2, T2),
+                                   (15, 1, None), (16, 3, None)], "OrderID long, CustomerID long, OrderDate timestamp")
+    got = {r.OrderID: r.Segment for r in point_in_time_join(facts, h, "CustomerID", "OrderDate",
+                                                             ["Segment"]).collect()}
+    assert got == {10: None, 11: "Regular", 12: "Regular", 13: "VIP", 14: None, 15: None, 16: None}
+    ext = {r.OrderID: r.Segment for r in point_in_time_join(facts, h, "CustomerID", "OrderDate", ["Segment"],
+                                                             extend_first=True).collect()}
+    assert ext == {10: "Regular", 11: "Regular", 12: "Regular", 13: "VIP", 14: None, 15: None, 16: None}

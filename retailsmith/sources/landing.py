@@ -160,3 +160,38 @@ def landing_schema_drift_report(lines: DataFrame) -> DataFrame:
                 F.sort_array(F.collect_set((F.col("pos") + 1).cast("int"))).alias("positions")))
     return per.join(totals, "entity").select("entity", "column_name", "files_with", "files_total",
                                              "first_seen", "positions")
+
+
+# Candidate types tried in order, narrowest first, for inferring a text column's type.
+INFERENCE_ORDER = ["int", "bigint", "decimal(38,2)", "date", "timestamp"]
+
+
+def infer_text_types(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Propose a type for text columns from their values, in one aggregate pass.
+
+    A column gets the first candidate type that every non-NULL value fits
+    (the same strict patterns the ingest uses); otherwise it stays a string.
+    Leading zeros and ``+`` signs count as text, so codes such as phone
+    numbers are never proposed as numbers.  Returns (column_name,
+    inferred_type, values).
+    """
+    aggs = []
+    for c in columns:
+        v = F.col(c)
+        aggs.append(F.count(v).alias(f"{c}__n"))
+        for t in INFERENCE_ORDER:
+            family = "decimal" if t.startswith("decimal") else t
+            fits = v.rlike(PATTERNS[family]) & typed(v, t).isNotNull()
+            if family in ("int", "bigint", "decimal"):
+                fits = fits & ~v.rlike(r"^[+]|^-?0[0-9]")
+            aggs.append(F.count_if(fits).alias(f"{c}__{family}"))
+    counts = df.agg(*aggs)
+    rows = []
+    for c in columns:
+        n = F.col(f"{c}__n")
+        choice = F.lit("string")
+        for t in reversed(INFERENCE_ORDER):
+            family = "decimal" if t.startswith("decimal") else t
+            choice = F.when((n > 0) & (F.col(f"{c}__{family}") == n), F.lit(t)).otherwise(choice)
+        rows.append(F.struct(F.lit(c).alias("column_name"), choice.alias("inferred_type"), n.alias("values")))
+    return counts.select(F.explode(F.array(*rows)).alias("r")).select("r.*")

@@ -91,3 +91,19 @@ def test_stream_ingest_is_incremental(spark, scratch_dir):
     assert widened.count() == 4
     assert widened.filter("CouponCode IS NOT NULL").count() == 1
     assert widened.filter("OrderID = 1").first().CouponCode is None
+
+
+def test_infer_text_types(spark):
+    from retailsmith.sources.landing import infer_text_types
+    # Made-up column values for the test.
+    df = spark.createDataFrame([("12", "0057 311", "1.50", "2025-01-02", "Oro", None),
+                                ("-3", "+57 311", "2", "2025-02-28", "Plata", None),
+                                (None, "311", "x", "2025-02-30", None, None)],
+                               "a string, phone string, amount string, day string, tier string, empty string")
+    got = {r.column_name: r.inferred_type for r in
+           infer_text_types(df, ["a", "phone", "amount", "day", "tier", "empty"]).collect()}
+    assert got == {"a": "int", "phone": "string", "amount": "string", "day": "string", "tier": "string",
+                   "empty": "string"}
+    ok = spark.createDataFrame([("1.50", "2025-01-02 03:04:05"), ("2", None)], "m string, t string")
+    got = {r.column_name: r.inferred_type for r in infer_text_types(ok, ["m", "t"]).collect()}
+    assert got == {"m": "decimal(38,2)", "t": "timestamp"}

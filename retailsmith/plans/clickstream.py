@@ -83,7 +83,13 @@ def cart_abandonment(events: DataFrame) -> DataFrame:
 
 
 def session_summary(events: DataFrame) -> DataFrame:
-    """One row per session: who, when, how long and what happened."""
+    """One row per session: who, when, how long and what happened.
+
+    The first event is the smallest (NULL time last, time, event id).  One
+    grouped aggregate; measured faster than splitting it into per-product
+    and per-session steps, whose struct minimums need sort-based aggregation
+    twice.
+    """
     ev = events.filter(F.col("session_id").isNotNull())
     position = F.struct(F.col("event_ts").isNull(), F.col("event_ts"), F.col("event_id"))
     known = F.when(F.col("customer_id").isNotNull(), position)
@@ -101,14 +107,23 @@ def session_summary(events: DataFrame) -> DataFrame:
 
 
 def product_view_conversion(events: DataFrame) -> DataFrame:
-    """Per product: views, carts, purchases and the share of viewing sessions that bought it."""
+    """Per product: views, carts, purchases and the share of viewing sessions that bought it.
+
+    Aggregated first per (product, session), then per product, so session
+    counts need no distinct aggregate and a heavily viewed product is spread
+    over its sessions in the first step.
+    """
     ev = events.filter(F.col("product_id").isNotNull())
     t = F.col("event_type")
-    p = ev.groupBy("product_id").agg(
+    per_session = ev.groupBy("product_id", "session_id").agg(
         F.count_if(t == VIEW).alias("views"), F.count_if(t == CART).alias("carts"),
-        F.count_if(t == PURCHASE).alias("purchases"),
-        F.count_distinct(F.when(t == VIEW, F.col("session_id"))).alias("view_sessions"),
-        F.count_distinct(F.when(t == PURCHASE, F.col("session_id"))).alias("purchase_sessions"))
+        F.count_if(t == PURCHASE).alias("purchases"))
+    known = F.col("session_id").isNotNull()
+    p = per_session.groupBy("product_id").agg(
+        F.sum("views").cast("bigint").alias("views"), F.sum("carts").cast("bigint").alias("carts"),
+        F.sum("purchases").cast("bigint").alias("purchases"),
+        F.count_if(known & (F.col("views") > 0)).alias("view_sessions"),
+        F.count_if(known & (F.col("purchases") > 0)).alias("purchase_sessions"))
     return p.withColumn("conversion", F.try_divide(F.col("purchase_sessions").cast("double"),
                                                    F.nullif(F.col("view_sessions"), F.lit(0))))
 

@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailsmith.sources.tables import path_exists
+
 
 def changed_since(df: DataFrame, column: str, last_mark: dt.datetime) -> DataFrame:
     """Rows whose ``column`` is strictly after the mark (NULL never selected)."""
@@ -26,10 +28,9 @@ def next_mark(changed: DataFrame, column: str, last_mark: dt.datetime) -> DataFr
 
 def stored_mark(spark: SparkSession, state_dir: str, default: dt.datetime) -> dt.datetime:
     """The mark stored by the previous run, or ``default`` on the first run."""
-    try:
-        row = spark.read.parquet(state_dir).agg(F.max("mark").alias("m")).first()
-    except Exception:  # first run: no state yet
+    if not path_exists(spark, state_dir):
         return default
+    row = spark.read.parquet(state_dir).agg(F.max("mark").alias("m")).first()
     return default if row is None or row["m"] is None else row["m"]
 
 

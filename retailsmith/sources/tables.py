@@ -50,6 +50,13 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, asked of the Hadoop file system that holds it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether a path is a folder, asked of the Hadoop file system that holds it."""
     jvm = spark.sparkContext._jvm

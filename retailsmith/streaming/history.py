@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from retailsmith.operators.history import END, START, scd2_versions
 from retailsmith.plans.silver import CUSTOMER_COLUMNS, EXPECTATIONS, customers_checked
 from retailsmith.operators.quality import apply_drops
+from retailsmith.sources.tables import path_exists
 from retailsmith.streaming.tables import run_to_completion, write_batch
 
 KEY, SEQUENCE, ARRIVAL = "CustomerID", "UpdatedAt", "_ingested_at"
@@ -36,19 +37,17 @@ def _commits_dir(root: str) -> str:
 
 def latest_snapshot(spark: SparkSession, root: str) -> str | None:
     """Path of the newest committed snapshot, or None before the first batch."""
-    try:
-        log = spark.read.parquet(_commits_dir(root))
-    except Exception:  # no commit written yet
+    if not path_exists(spark, _commits_dir(root)):
         return None
+    log = spark.read.parquet(_commits_dir(root))
     row = log.agg(F.max("batch_id").alias("b")).first()
     return None if row["b"] is None else f"{root}/snapshots/v={row['b']}"
 
 
 def _committed(spark: SparkSession, root: str, batch_id: int) -> bool:
-    try:
-        log = spark.read.parquet(_commits_dir(root))
-    except Exception:
+    if not path_exists(spark, _commits_dir(root)):
         return False
+    log = spark.read.parquet(_commits_dir(root))
     return log.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
 
 

@@ -61,3 +61,17 @@ def test_silver_customer_stream_reports_expectation_counts(spark, scratch_dir):
                 if p.get("observedMetrics")]
     assert sum(m["rows_checked"] for m in observed) == raw.count()
     assert sum(m["valid_customer_id"] for m in observed) == raw.filter("CustomerID IS NULL").count()
+
+
+def test_daily_refresh_rerun_ingests_nothing_twice(spark, scratch_dir):
+    from retailsmith.plans.refresh import daily_refresh
+    from retailsmith.sources.sinks import current_export
+    folder = data_dir("odd")
+    root = os.path.join(scratch_dir, "daily-refresh")
+    first = {(r.layer, r.table_name): r.row_count for r in daily_refresh(spark, folder, root).collect()}
+    second = {(r.layer, r.table_name): r.row_count for r in daily_refresh(spark, folder, root).collect()}
+    assert len(first) == 14 and first == second
+    landed = spark.read.parquet(os.path.join(folder, "landing_csv_lines.parquet"))
+    assert first[("silver", "silver_orders")] >= jobs.silver_orders(spark, folder).count()
+    assert landed.count() > 0
+    assert current_export(spark, os.path.join(root, "gold"), "fact_orders").count() == first[("gold", "fact_orders")]

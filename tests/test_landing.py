@@ -107,3 +107,16 @@ def test_infer_text_types(spark):
     ok = spark.createDataFrame([("1.50", "2025-01-02 03:04:05"), ("2", None)], "m string, t string")
     got = {r.column_name: r.inferred_type for r in infer_text_types(ok, ["m", "t"]).collect()}
     assert got == {"m": "decimal(38,2)", "t": "timestamp"}
+
+
+def test_repeated_landing_records_land_once(spark):
+    from retailsmith.sources.tables import read_table
+    from tests.conftest import data_dir
+    lines = read_table(spark, data_dir("odd"), "landing_csv_lines")
+    for entity in ("customers", "orders", "order_items", "payments", "products", "support_tickets"):
+        bronze = parse_landing(lines, entity)
+        assert bronze.groupBy("_source_file", "_line_number").count().filter("count > 1").count() == 0
+        records = (lines.filter(lines.file_path.contains(f"/{entity}_") & (lines.line_number > 1))
+                   .selectExpr("file_path", "line_number", "regexp_replace(line, '\\r$', '') AS l")
+                   .filter("l != ''").select("file_path", "line_number").distinct())
+        assert bronze.count() == records.count()

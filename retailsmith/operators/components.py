@@ -1,13 +1,15 @@
 """Connected components of an undirected graph given as an edge DataFrame.
 
-Distributed min-label propagation with pointer jumping: every node starts
-with its own id as label; each round a node takes the smallest label among
-itself and its neighbours, then jumps to its label's label.  Rounds stop when
-no label changes.  Each round is a couple of joins and aggregates with
-partial aggregation; lineage is cut with ``checkpoint()`` every round
-(files in the shared ``spark.checkpoint.dir``), so a lost executor recomputes
-at most one round.  The number of rounds grows with the logarithm of the
-longest chain, not with the size of the graph.
+Alternates the large-star and small-star steps of Kiveris et al.,
+"Connected Components in MapReduce and Beyond": every node links its larger
+neighbours to its smallest one, then its smaller neighbours to the smallest.
+Edges never outgrow the input, each component ends as a star around its
+smallest node, and the rounds needed grow with the logarithm of the graph,
+also for long chains.  The loop runs until no edge changes.
+
+A node's smallest neighbour is found by partial aggregation and stored, so the
+join that follows reads both sides from files and adaptive execution can split
+a node that holds a large share of the edges.
 """
 
 from __future__ import annotations
@@ -15,40 +17,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailsmith.session import ensure_checkpoint_dir
+from retailsmith.session import stored
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component) for every node in ``edges``; component = smallest node id.
 
-    Edges are undirected; self-loops are allowed (a node alone in a loop is
-    its own component).
+    Edges are undirected and may repeat; a node that only has a self-loop is
+    its own component.  Edges with a null end are left out.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter("a IS NOT NULL AND b IS NOT NULL")
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    # Initial label: smallest of the node and its direct neighbours.
-    labels = (both.groupBy("a").agg(F.min("b").alias("m"))
-              .select(F.col("a").alias("node"), F.least("a", "m").alias("label")))
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        # Propagate: each node takes the smallest label among its neighbours.
-        nb = labels.select(F.col("node").alias("b"), F.col("label").alias("nb_label"))
-        via = both.join(nb, "b").groupBy(F.col("a").alias("node")).agg(F.min("nb_label").alias("nb_label"))
-        step = (labels.join(via, "node", "left")
-                .select("node", F.least("label", F.coalesce("nb_label", "label")).alias("label")))
-        # Pointer jumping: adopt the label of your label.
-        parent = step.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = (step.join(parent, "label", "left")
-                  .select("node", F.least("label", F.coalesce("grand", "label")).alias("label")))
-        # Materialize the round in the shared folder: cuts lineage and is reused
-        # by the convergence test and the next round.
-        jumped = jumped.checkpoint()
-        old = labels.select("node", F.col("label").alias("old"))
-        changed = jumped.join(old, "node").filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+    given = stored(edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
+                   .filter("a IS NOT NULL AND b IS NOT NULL").distinct(), "component-edges")
+    star = given.filter("a <> b").select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct()
+    before = None
+    while True:
+        star = stored(_small_star(_large_star(star)), "component-round")
+        # Equal sets of edges have equal sums; the sum of 64-bit hashes stands for the set.
+        now = star.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
+        if now == before:
             break
-    return labels.withColumnRenamed("label", "component")
+        before = now
+    found = star.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
+    ends = given.select(F.explode(F.array("a", "b")).alias("node"))
+    return (found.unionByName(ends.select("node", F.col("node").alias("component")))
+            .groupBy("node").agg(F.min("component").alias("component")))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every node's larger neighbours to the smallest of the node and its neighbours."""
+    both = edges.select(F.col("hi").alias("node"), F.col("lo").alias("other")).unionByName(
+        edges.select(F.col("lo").alias("node"), F.col("hi").alias("other")))
+    least = stored(both.groupBy("node").agg(F.min("other").alias("m"))
+                   .select("node", F.least("node", "m").alias("least")), "component-least")
+    return (both.filter("other > node").join(least, "node")
+            .select(F.col("other").alias("hi"), F.col("least").alias("lo")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link every node and its smaller neighbours to the smallest of them."""
+    edges = stored(edges, "component-links")
+    least = stored(edges.groupBy("hi").agg(F.min("lo").alias("least")), "component-least")
+    joined = edges.join(least, "hi")
+    return (joined.select(F.col("lo").alias("hi"), F.col("least").alias("lo")).filter("hi <> lo")
+            .unionByName(least.select("hi", F.col("least").alias("lo"))).distinct())

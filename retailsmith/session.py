@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job relies on.  Times are compared and formatted in UTC, and
 # adaptive execution re-plans joins (broadcast by measured size, skew splits)
@@ -55,6 +55,18 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/retailsmith/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write a DataFrame to a new folder under the shared folder and read it back.
+
+    Cuts the lineage: a lost executor costs a re-read of the file, not a
+    second run of the work behind it.  A join of two stored tables is fed by
+    shuffles alone, so adaptive execution can split its skewed keys.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``SparkContext.checkpoint`` at the shared folder."""
     if not spark.sparkContext.getCheckpointDir():

@@ -22,17 +22,21 @@ ID_TYPE = np.dtype("<u4")
 # Separators U+001C to U+001F: white space for Python, ordinary characters for the library.
 DISPUTED_SPACE = re.compile("[\x1c-\x1f]")
 SPACED_PIECE = re.compile(r" ?\S+|\s+(?!\S)|\s+")
+# A Latin word with ASCII marks behind it: pre-tokenizers always cut between the two.
+MARKED_WORD = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@[-`{-~]*)")
 
 
 class PieceEncoder:
     """Encodes texts with one tokenizer file; remembers at most ``memory_chars`` characters of pieces."""
 
-    def __init__(self, path: str, memory_chars: int = 3_000_000):
+    def __init__(self, path: str, memory_chars: int = 8_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_file(path)
         self.keeps_spaces = bool(self.library.encode(" ", add_special_tokens=False).ids)
+        self.ignores_case = (self.library.encode("Word", add_special_tokens=False).ids
+                             == self.library.encode("word", add_special_tokens=False).ids)
         self.specials = [t.content for t in self.library.get_added_tokens_decoder().values()]
         self.memory_chars = memory_chars
         self.remembered = 0
@@ -49,13 +53,26 @@ class PieceEncoder:
             self.ids.clear()
             self.remembered = 0
         known = self.ids
-        new = [p for p in set(pieces) if p not in known]
-        if new:
-            self.remembered += sum(map(len, new))
-            for piece, found in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False)):
-                known[piece] = np.array(found.ids, ID_TYPE).tobytes()
+        self._learn([p for p in set(pieces) if p not in known])
         return np.frombuffer(b"".join(map(known.__getitem__, pieces)), ID_TYPE)
 
+    def _learn(self, pieces: list[str]) -> None:
+        """Remember the ids of new pieces; those of a word and its marks are found apart, and most are known."""
+        known, parts, fresh = self.ids, {}, set()
+        for piece in pieces:
+            if found := MARKED_WORD.fullmatch(piece):
+                word, marks = found.groups()
+                parts[piece] = (word.lower() if self.ignores_case else word, marks)
+            else:
+                parts[piece] = (piece, "")
+            fresh.update(p for p in parts[piece] if p not in known)
+        new = list(fresh)
+        for part, found in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False) if new else ()):
+            known[part] = np.array(found.ids, ID_TYPE).tobytes()
+        for piece, (word, marks) in parts.items():
+            known[piece] = known[word] + known[marks]
+        self.remembered += sum(map(len, new)) + sum(map(len, pieces))
+
 
 @lru_cache(maxsize=2)
 def piece_encoder(path: str) -> PieceEncoder:

@@ -16,6 +16,17 @@ ESCAPE = 14
 WORD = np.dtype("<u8")
 
 
+def _all_of(narrow: np.ndarray, count: int) -> np.ndarray:
+    """For each position with ``count`` values left: whether all of them are true."""
+    if len(narrow) < count:
+        return narrow[:0]
+    span = 1
+    while 2 * span <= count:
+        narrow = narrow[:-span] & narrow[span:]
+        span *= 2
+    return narrow[:len(narrow) - (count - span)] & narrow[count - span:]
+
+
 def pack(ids: np.ndarray) -> np.ndarray:
     """Words that hold the ids in order; greedy: each word takes as many as it can."""
     ids = np.asarray(ids).astype(WORD)
@@ -23,16 +34,11 @@ def pack(ids: np.ndarray) -> np.ndarray:
     if not n:
         return np.empty(0, WORD)
     selector = np.full(n, len(COUNTS) - 1, np.int8)
-    at = np.arange(n, dtype=np.int64)
     for s in range(len(COUNTS) - 2, -1, -1):
-        count = COUNTS[s]
-        too_wide = ids >> WORD.type(60 // count) != 0
-        # First position from here on that does not fit; the end of the input counts as one.
-        stop = np.minimum.accumulate(np.where(too_wide, at, n)[::-1])[::-1]
-        fits = stop - at >= count
+        fits = _all_of(ids < WORD.type(1 << 60 // COUNTS[s]), COUNTS[s])
         if not fits.any():
             break  # a larger count has narrower ids still
-        selector[fits] = s
+        selector[:len(fits)][fits] = s
     step = np.array(COUNTS)[selector].tolist()
     starts, i = [], 0
     while i < n:

@@ -29,7 +29,7 @@ MARKED_WORD = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@[-`{-~]*)")
 class PieceEncoder:
     """Encodes texts with one tokenizer file; remembers at most ``memory_chars`` characters of pieces."""
 
-    def __init__(self, path: str, memory_chars: int = 8_000_000):
+    def __init__(self, path: str, memory_chars: int = 12_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 

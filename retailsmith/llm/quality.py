@@ -81,7 +81,7 @@ def cutoffs(measured: DataFrame, groups: list[str], far: float = 6.0, enough: in
     the middle half.  A combination with fewer than ``enough`` documents takes
     the range of its first group alone, or else that of the whole corpus.
     """
-    sketches = stored(measured.groupBy(*groups).agg(
+    sketches = stored(measured.groupBy(*groups, F.lit(True).alias("every")).agg(
         F.count("*").alias("n"), *(F.kll_sketch_agg_double(m).alias(m) for m in MEASURES)), "quality-sketches")
 
     def merged(by: list[str], name: str) -> DataFrame:
@@ -93,9 +93,8 @@ def cutoffs(measured: DataFrame, groups: list[str], far: float = 6.0, enough: in
             ranges.append(F.struct((middle - reach).alias("low"), (middle + reach).alias("high")).alias(m))
         return own.select(*by, F.when(F.col("n") >= enough, F.struct(*ranges)).alias(name))
 
-    wide = merged([], "corpus").select(F.coalesce("corpus", F.lit(None)).alias("corpus"))
     return (merged(groups, "own").join(merged(groups[:1], "first"), groups[:1])
-            .join(F.broadcast(wide))
+            .withColumn("every", F.lit(True)).join(merged(["every"], "corpus"), "every")
             .select(*groups, F.coalesce("own", "first", "corpus").alias("usual")))
 
 

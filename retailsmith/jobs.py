@@ -24,7 +24,7 @@ from retailsmith.sources.extract import extract_since_mark
 from retailsmith.sources.landing import landing_schema_drift_report as drift
 from retailsmith.sources.sinks import export_csv, read_csv_export
 from retailsmith.sources.tables import (CLICKSTREAM, LANDING_LINES, RAW_KEYS, declared_schema, read_table,
-                                        spread, stream_table)
+                                        stream_table)
 from retailsmith.streaming.clickstream import bronze_events, run_clickstream, stream_clickstream_bronze
 from retailsmith.streaming.history import run_customer_history
 from retailsmith.streaming.landing import bronze_from_landing
@@ -241,7 +241,7 @@ def order_lines_enriched(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # quality and reconciliation reports
 def _raw_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
-    return {name: spread(read_table(spark, base_dir, name)) for name in RAW_KEYS}
+    return {name: read_table(spark, base_dir, name) for name in RAW_KEYS}
 
 
 def data_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -398,11 +398,16 @@ def silver_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def incremental_extract_since_watermark(spark: SparkSession, base_dir: str,
-                                        last_mark: dt.datetime = dt.datetime(2025, 12, 1, tzinfo=dt.timezone.utc)
-                                        ) -> DataFrame:
-    """raw_orders rows changed after the mark; the next mark is stored for the next run."""
+                                        last_mark: dt.datetime = dt.datetime(2025, 12, 1, tzinfo=dt.timezone.utc),
+                                        state_dir: str | None = None) -> DataFrame:
+    """raw_orders rows changed after the mark; the next mark is stored for the next run.
+
+    Runs that share a ``state_dir`` continue from each other; without one the
+    run starts from ``last_mark``.
+    """
     orders = _lh(spark, base_dir).raw("raw_orders")
-    return extract_since_mark(spark, orders, "UpdatedAt", fresh_dir(spark, "orders-mark"), last_mark)
+    return extract_since_mark(spark, orders, "UpdatedAt", state_dir or fresh_dir(spark, "orders-mark"),
+                              last_mark)
 
 
 def enforce_layer_schema(spark: SparkSession, base_dir: str) -> DataFrame:

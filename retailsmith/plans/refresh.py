@@ -46,7 +46,7 @@ def stored_silver(spark: SparkSession, lakehouse: Lakehouse, silver_dir: str) ->
         getattr(lakehouse, name).write.mode("overwrite").parquet(path)
         counts.append(_count(spark, "silver", name, path))
     tables = {name: spark.read.parquet(f"{silver_dir}/{name}") for name in SILVER}
-    tables["customer_keys"] = tables["silver_customers"].select("CustomerID").distinct()
+    tables["customer_keys"] = tables["silver_customers"].select("CustomerID")
     return Lakehouse(spark, None, tables), counts
 
 

@@ -100,12 +100,12 @@ def silver_customers(raw_customers: DataFrame) -> DataFrame:
 
 
 def customer_keys(raw_customers: DataFrame) -> DataFrame:
-    """Distinct keys present in silver customers (what orders and tickets must reference).
+    """Keys present in silver customers (what orders and tickets must reference).
 
-    The distinct runs as a partial aggregate and leaves the keys hash
-    partitioned by CustomerID, which a shuffled semi join reuses as is.
+    Keys may repeat: a semi join never fans out, and with nothing between its
+    shuffle and the join, adaptive execution can split a hot customer.
     """
-    return raw_customers.select("CustomerID").filter(F.col("CustomerID").isNotNull()).distinct()
+    return raw_customers.select("CustomerID").filter(F.col("CustomerID").isNotNull())
 
 
 def products_checked(raw_products: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ RECORD_ID = ["kafka_topic", "kafka_partition", "kafka_offset"]
 KAFKA_COLUMNS = ["kafka_topic", "kafka_partition", "kafka_offset", "kafka_ts"]
 PAYLOAD_SCHEMA = ("event_id string, event_type string, customer_id string, product_id string, "
                   "session_id string, timestamp string, channel string, app_version string, _corrupt string")
+# A time of day alone would be read as today's.
+DATED = r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}"
 EVENT_COLUMNS = ["event_id", "event_type", "customer_id", "product_id", "session_id", "event_ts",
                  "channel", "app_version"]
 
@@ -24,7 +26,7 @@ EVENT_COLUMNS = ["event_id", "event_type", "customer_id", "product_id", "session
 def parse_payload(payload: Column) -> Column:
     """The payload parsed once: event fields as text, plus ``_corrupt`` holding
     the raw text when it is not a JSON object (array, scalar, truncated)."""
-    return F.from_json(payload, PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
+    return F.from_json(payload, PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"})
 
 
 def is_event_object(parsed: Column) -> Column:
@@ -38,7 +40,7 @@ def is_json_object(payload: Column) -> Column:
 
 
 def _integer(text: Column) -> Column:
-    return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("bigint"))
 
 
 def parse_events(records: DataFrame) -> DataFrame:
@@ -49,7 +51,7 @@ def parse_events(records: DataFrame) -> DataFrame:
                     _integer(F.col("e.customer_id")).alias("customer_id"),
                     _integer(F.col("e.product_id")).alias("product_id"),
                     "e.session_id",
-                    F.col("e.timestamp").try_cast("timestamp").alias("event_ts"),
+                    F.when(F.col("e.timestamp").rlike(DATED), F.col("e.timestamp").try_cast("timestamp")).alias("event_ts"),
                     "e.channel", "e.app_version"))
 
 

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailsmith.session import stored
 from retailsmith.sources.tables import path_exists
 
 
@@ -36,9 +37,13 @@ def stored_mark(spark: SparkSession, state_dir: str, default: dt.datetime) -> dt
 
 def extract_since_mark(spark: SparkSession, df: DataFrame, column: str, state_dir: str,
                        default_mark: dt.datetime) -> DataFrame:
-    """Select changed rows and store the next mark for the following run."""
+    """Load the rows changed since the previous run, then store the next mark.
+
+    The rows are stored before the mark moves, so a load that fails is
+    repeated in full by the next run.
+    """
     last = stored_mark(spark, state_dir, default_mark)
-    changed = changed_since(df, column, last)
+    changed = stored(changed_since(df, column, last), "changed-rows")
     next_mark(changed, column, last).write.mode("append").parquet(state_dir)
     return changed
 

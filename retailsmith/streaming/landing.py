@@ -4,6 +4,8 @@ The stream reads the landing record table; each new file of records is
 taken once (the checkpoint remembers which), parsed with header binding and
 rescue (``retailsmith.sources.landing``) and appended to the entity's bronze
 table.  New header columns widen the table from the batch they appear in.
+A file may be spread over batches: headers are remembered, and records that
+come before their header wait for it.
 """
 
 from __future__ import annotations
@@ -21,9 +23,10 @@ def ingest_landing(lines_stream: DataFrame, entities: list[str], table_root: str
                    checkpoint: str, available_now: bool = True):
     """Start the ingest of landing records into ``<table_root>/<entity>`` tables."""
     def apply(batch: DataFrame, batch_id: int) -> None:
+        lines = _with_earlier_lines(batch, batch_id, f"{checkpoint}_files")
         stamp = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
         for entity in entities:
-            write_batch(parse_landing(batch, entity, stamp),
+            write_batch(parse_landing(lines, entity, stamp),
                         f"{table_root}/{entity}", batch_id)
 
     writer = (lines_stream.writeStream.foreachBatch(apply)
@@ -32,6 +35,22 @@ def ingest_landing(lines_stream: DataFrame, entities: list[str], table_root: str
     return writer.start()
 
 
+def _with_earlier_lines(batch: DataFrame, batch_id: int, folder: str) -> DataFrame:
+    """The batch's records, the headers that came before it, and records that waited for its headers."""
+    spark, columns = batch.sparkSession, batch.columns
+    is_header = F.col("line_number") == 1
+    write_batch(batch.filter(is_header), f"{folder}/headers", batch_id)
+    own = spark.read.parquet(f"{folder}/headers/batch={batch_id}")
+    earlier = read_batches(spark, f"{folder}/headers", without=batch_id).select(*columns)
+    known = own.select("file_path").unionByName(earlier.select("file_path"))
+    write_batch(batch.filter(~is_header).join(known, "file_path", "left_anti").select(*columns),
+                f"{folder}/waiting", batch_id)
+    fresh = own.join(earlier.select("file_path"), "file_path", "left_anti").select("file_path")
+    waited = read_batches(spark, f"{folder}/waiting", without=batch_id).join(fresh, "file_path", "left_semi")
+    return (batch.unionByName(earlier.join(batch.select("file_path"), "file_path", "left_semi").select(*columns))
+            .unionByName(waited.select(*columns)))
+
+
 def bronze_from_landing(spark: SparkSession, lines_stream: DataFrame, entity: str, table_root: str,
                         checkpoint: str) -> DataFrame:
     """Run the ingest for one entity until caught up and return its bronze table."""

@@ -53,3 +53,10 @@ def test_duplicate_groups_match_union_find(spark):
         want = {(n, c, sizes[c]) for n, c in comp.items() if sizes[c] >= 2}
         got = {(r.CustomerID, r.GroupID, r.GroupSize) for r in jobs.duplicate_customer_groups(spark, folder).collect()}
         assert got == want
+
+
+def test_chain_that_converges_slowly_from_one_end(spark):
+    chain = [1, *range(400, 1, -1)]
+    edges = spark.createDataFrame(list(zip(chain, chain[1:])), "src long, dst long")
+    found = connected_components(edges).collect()
+    assert len(found) == 400 and {r.component for r in found} == {1}

@@ -6,6 +6,8 @@ import datetime as dt
 import json
 import os
 
+import pytest
+
 from retailsmith.sources.landing import landing_schema_drift_report, parse_landing
 from retailsmith.streaming.landing import bronze_from_landing
 
@@ -120,3 +122,20 @@ def test_repeated_landing_records_land_once(spark):
                    .selectExpr("file_path", "line_number", "regexp_replace(line, '\\r$', '') AS l")
                    .filter("l != ''").select("file_path", "line_number").distinct())
         assert bronze.count() == records.count()
+
+
+@pytest.mark.parametrize("header_first", [True, False])
+def test_file_split_over_batches_lands_whole(spark, scratch_dir, header_first):
+    import datetime as dt
+
+    from retailsmith.streaming.landing import bronze_from_landing
+    # Made-up landing records.
+    at, path = dt.datetime(2025, 7, 1), "/landing/customers_20250701_a_01.csv"
+    parts = [[(path, 1, "CustomerID,FullName", at), (path, 2, "1,Ann", at)], [(path, 3, "2,Bob", at), (path, 4, "3,Cid", at)]]
+    schema = "file_path string, line_number int, line string, arrived_at timestamp"
+    root = os.path.join(scratch_dir, f"split-{header_first}")
+    for part in parts if header_first else parts[::-1]:
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(f"{root}/lines")
+        lines = spark.readStream.schema(schema).parquet(f"{root}/lines")
+        out = bronze_from_landing(spark, lines, "customers", f"{root}/tables", f"{root}/checkpoint")
+    assert sorted((r.CustomerID, r.FullName) for r in out.collect()) == [(1, "Ann"), (2, "Bob"), (3, "Cid")]

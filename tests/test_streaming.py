@@ -75,3 +75,44 @@ def test_daily_refresh_rerun_ingests_nothing_twice(spark, scratch_dir):
     assert first[("silver", "silver_orders")] >= jobs.silver_orders(spark, folder).count()
     assert landed.count() > 0
     assert current_export(spark, os.path.join(root, "gold"), "fact_orders").count() == first[("gold", "fact_orders")]
+
+
+def _click(event, offset, minute, kind="purchase", time="2025-07-01T10:00:00"):
+    """A made-up topic record."""
+    import datetime as dt
+    import json
+    return ("clicks", 0, offset, dt.datetime(2025, 7, 1, 10) + dt.timedelta(minutes=minute), "s", json.dumps(
+        {"event_id": event, "event_type": kind, "customer_id": 1, "product_id": 2, "session_id": "s",
+         "timestamp": time, "channel": "web"}))
+
+
+def test_late_copies_and_a_retried_batch_change_nothing(spark, scratch_dir):
+    import glob
+
+    from retailsmith.plans.clickstream import clickstream_silver_events, hourly_event_counts
+    from retailsmith.sources.clickstream import parse_events
+    schema = ("kafka_topic string, kafka_partition int, kafka_offset long, kafka_ts timestamp, kafka_key string, "
+              "payload string")
+    days = 24 * 60
+    batches = [
+        [_click("a", 1, 0), _click("b", 2, 1, "search"), _click("c", 5, 9, time="2025-07-01T12:00:00")],
+        [_click("a", 6, 3 * days), _click("b", 7, 10), _click("c", 3, 2, time="2025-07-01T11:00:00"), _click("d", 8, 11)],
+    ]
+    root = os.path.join(scratch_dir, "late-copies")
+    for rows in batches:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{root}/topic")
+        stream = spark.readStream.schema(schema).parquet(f"{root}/topic")
+        out = run_clickstream(spark, stream, f"{root}/state")
+    want = clickstream_silver_events(parse_events(spark.createDataFrame(sum(batches, []), schema)))
+    before = spark_rows(out["bronze"]), spark_rows(out["silver"]), spark_rows(out["hourly"])
+    assert len(before[0]) == 7 and {r.event_id for r in out["silver"].collect()} == {"a", "c", "d"}
+    assert_same_rows(before[1], spark_rows(want), "silver")
+    assert_same_rows(before[2], spark_rows(hourly_event_counts(want)), "hourly")
+    # A stop between the write and the commit leaves the last batch without its commit record.
+    for commit in glob.glob(f"{root}/state/_*checkpoint/commits/1"):
+        folder = os.path.dirname(commit)
+        os.rename(commit, f"{folder}-1")
+        os.rename(f"{folder}/.1.crc", f"{folder}-1.crc")
+    out = run_clickstream(spark, stream, f"{root}/state")
+    for found, name, rows in zip(("bronze", "silver", "hourly"), ("bronze", "silver", "hourly"), before):
+        assert_same_rows(spark_rows(out[found]), rows, name)

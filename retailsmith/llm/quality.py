@@ -85,16 +85,16 @@ def cutoffs(measured: DataFrame, groups: list[str], far: float = 6.0, enough: in
         F.count("*").alias("n"), *(F.kll_sketch_agg_double(m).alias(m) for m in MEASURES)), "quality-sketches")
 
     def merged(by: list[str], name: str) -> DataFrame:
-        own = sketches.groupBy(*by).agg(F.sum("n").alias("n"), *(F.kll_merge_agg_double(m).alias(m) for m in MEASURES))
+        own = sketches.groupBy(*by).agg(F.sum("n").alias("n"), F.max("every").alias("all"), *(F.kll_merge_agg_double(m).alias(m) for m in MEASURES))
         ranges = []
         for m, (_, least) in MEASURES.items():
             low, middle, high = (F.kll_sketch_get_quantile_double(m, F.lit(q)) for q in (0.25, 0.5, 0.75))
             reach = far * F.greatest(high - low, F.lit(least))
             ranges.append(F.struct((middle - reach).alias("low"), (middle + reach).alias("high")).alias(m))
-        return own.select(*by, F.when(F.col("n") >= enough, F.struct(*ranges)).alias(name))
+        return own.select(*by, *(["all"] if name != "first" else []), F.when(F.col("n") >= enough, F.struct(*ranges)).alias(name))
 
     return (merged(groups, "own").join(merged(groups[:1], "first"), groups[:1])
-            .withColumn("every", F.lit(True)).join(merged(["every"], "corpus"), "every")
+            .join(merged(["every"], "corpus"), "all")
             .select(*groups, F.coalesce("own", "first", "corpus").alias("usual")))
 
 

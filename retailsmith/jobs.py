@@ -18,8 +18,9 @@ from retailsmith.plans import gold as G
 from retailsmith.plans import metrics as M
 from retailsmith.plans import reports as R
 from retailsmith.plans.lakehouse import Lakehouse
-from retailsmith.plans.refresh import daily_refresh, publish_gold
-from retailsmith.session import fresh_dir
+from retailsmith.plans.refresh import (daily_refresh, publish_gold, refresh_customer_history, refresh_dataset,
+                                       refresh_orphans, refresh_table, refresh_with_counts)
+from retailsmith.session import derived_dir, fresh_dir, stored
 from retailsmith.sources.extract import extract_since_mark
 from retailsmith.sources.landing import landing_schema_drift_report as drift
 from retailsmith.sources.sinks import export_csv, read_csv_export
@@ -35,34 +36,39 @@ def _lh(spark: SparkSession, base_dir: str) -> Lakehouse:
     return Lakehouse(spark, base_dir)
 
 
-# silver
+# silver; each job replaces its stored table and logs the table's expectation counts
+def _refreshed(spark: SparkSession, base_dir: str, dataset: str) -> DataFrame:
+    return refresh_dataset(_lh(spark, base_dir), dataset, derived_dir(spark, base_dir))
+
+
 def silver_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     return _lh(spark, base_dir).silver_customers
 
 
 def silver_products(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _lh(spark, base_dir).silver_products
+    return _refreshed(spark, base_dir, "products")
 
 
 def silver_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _lh(spark, base_dir).silver_orders
+    return _refreshed(spark, base_dir, "orders")
 
 
 def silver_order_items(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _lh(spark, base_dir).silver_order_items
+    return _refreshed(spark, base_dir, "order_items")
 
 
 def silver_payments(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _lh(spark, base_dir).silver_payments
+    return _refreshed(spark, base_dir, "payments")
 
 
 def silver_support_tickets(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _lh(spark, base_dir).silver_support_tickets
+    return _refreshed(spark, base_dir, "support_tickets")
 
 
 # gold
 def dim_customer(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _lh(spark, base_dir).dim_customer
+    """Customer history from the silver customer stream, stored with the quarantine of undated changes."""
+    return refresh_customer_history(silver_customers_incremental(spark, base_dir), derived_dir(spark, base_dir))
 
 
 def dim_customer_current(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -70,7 +76,7 @@ def dim_customer_current(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dim_product(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _lh(spark, base_dir).dim_product
+    return refresh_table(_lh(spark, base_dir).dim_product, derived_dir(spark, base_dir), "dim_product")
 
 
 def dim_date(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -93,7 +99,13 @@ def fact_order_items(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fact_order_headers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _lh(spark, base_dir).fact_order_headers
+    """Orders with the customer as of the order time.
+
+    Both sides are stored first: shuffles alone then feed the join, and
+    adaptive execution can split a customer with a large share of the orders.
+    """
+    lh = _lh(spark, base_dir)
+    return G.fact_order_headers(stored(lh.silver_orders, "orders"), stored(lh.dim_customer, "customer-history"))
 
 
 def fact_payments(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -185,7 +197,7 @@ def top_customers_by_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def revenue_by_segment_at_order_time(spark: SparkSession, base_dir: str) -> DataFrame:
-    return M.revenue_by_segment_at_order_time(_lh(spark, base_dir).fact_order_headers)
+    return M.revenue_by_segment_at_order_time(fact_order_headers(spark, base_dir))
 
 
 def segment_migration_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -235,8 +247,10 @@ def discontinued_product_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def order_lines_enriched(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales lines with their lookups; the customers are stored first, so that a hot one can be split."""
     lh = _lh(spark, base_dir)
-    return M.order_lines_enriched(lh.fact_orders, lh.dim_date, lh.dim_product, lh.dim_customer_current)
+    return M.order_lines_enriched(lh.fact_orders, lh.dim_date, lh.dim_product,
+                                  stored(lh.dim_customer_current, "current-customers"))
 
 
 # quality and reconciliation reports
@@ -245,14 +259,12 @@ def _raw_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
 
 
 def data_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.data_quality_report(_raw_tables(spark, base_dir))
+    """Rows checked and violations per silver dataset and expectation, counted by a refresh of silver."""
+    return refresh_with_counts(_lh(spark, base_dir), derived_dir(spark, base_dir))
 
 
 def orphan_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    lh = _lh(spark, base_dir)
-    raw = {name: lh.raw(name) for name in ("raw_orders", "raw_order_items", "raw_payments",
-                                           "raw_support_tickets")}
-    return R.orphan_quarantine(raw, lh.silver_orders, lh.silver_products, lh.customer_keys)
+    return refresh_orphans(_lh(spark, base_dir), derived_dir(spark, base_dir))
 
 
 def duplicate_attribute_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -385,7 +397,7 @@ def silver_customers_incremental(spark: SparkSession, base_dir: str) -> DataFram
 # exports, extraction and the daily job
 def publish_gold_exports(spark: SparkSession, base_dir: str) -> DataFrame:
     """The eight gold tables exported for the BI tool; (table_name, row_count) of what was written."""
-    return publish_gold(spark, _lh(spark, base_dir), fresh_dir(spark, "gold-export"))
+    return publish_gold(_lh(spark, base_dir), derived_dir(spark, base_dir))
 
 
 def silver_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:

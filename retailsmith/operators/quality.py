@@ -2,9 +2,8 @@
 
 An expectation is a boolean predicate over a dataset's output rows.  A
 predicate that is false *or NULL* is a violation.  ``drop`` rules remove the
-row; ``warn`` rules keep it.  Counting is done with one aggregate per dataset
-(``count_if`` per rule), or attached to a running plan with
-``DataFrame.observe`` so the counts come back with the write at no extra scan.
+row; ``warn`` rules keep it.  Counters are attached to the running plan with
+``DataFrame.observe``, so the counts come back with the write at no extra scan.
 """
 
 from __future__ import annotations
@@ -36,20 +35,6 @@ def apply_drops(df: DataFrame, rules: Sequence[Expectation]) -> DataFrame:
     return df
 
 
-def violation_counts(df: DataFrame, rules: Sequence[Expectation]) -> DataFrame:
-    """One row per rule: dataset, rule, action, rows_checked, violations.
-
-    A single aggregation pass over ``df`` computes every rule's count.
-    """
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    aggs += [F.count_if(~r.holds()).alias(f"_v{i}") for i, r in enumerate(rules)]
-    counts = df.agg(*aggs)
-    rows = [F.struct(F.lit(r.dataset).alias("dataset"), F.lit(r.rule).alias("rule"),
-                     F.lit(r.action).alias("action"), F.col("_n").alias("rows_checked"),
-                     F.col(f"_v{i}").alias("violations")) for i, r in enumerate(rules)]
-    return counts.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
-
-
 def violation_metrics(rules: Sequence[Expectation]) -> list[Column]:
     """Aggregate columns counting rows checked and each rule's violations."""
     return [F.count(F.lit(1)).alias("rows_checked")] + [F.count_if(~r.holds()).alias(r.rule) for r in rules]

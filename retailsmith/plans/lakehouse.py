@@ -27,11 +27,16 @@ class Lakehouse:
         self.spark = spark
         self.base_dir = base_dir
         self._raw: dict[str, DataFrame] = {}
+        self._supplied: dict[str, DataFrame] = {}
         for name, df in (tables or {}).items():
             if name.startswith("raw_") or name == "landing_csv_lines":
                 self._raw[name] = df
             else:
-                self.__dict__[name] = df
+                self._supplied[name] = self.__dict__[name] = df
+
+    def having(self, **tables: DataFrame) -> Lakehouse:
+        """The same lakehouse with some datasets supplied, for example as stored."""
+        return Lakehouse(self.spark, self.base_dir, {**self._raw, **self._supplied, **tables})
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:
@@ -39,6 +44,15 @@ class Lakehouse:
         return self._raw[name]
 
     # silver
+    def checked(self, dataset: str) -> DataFrame:
+        """A silver dataset before its drop rules: the rows that its expectations are tested on."""
+        parents = {"orders": ["customer_keys"], "order_items": ["silver_orders", "silver_products"],
+                   "payments": ["silver_orders"], "support_tickets": ["customer_keys"]}
+        build = {"customers": S.customers_checked, "products": S.products_checked, "orders": S.orders_checked,
+                 "order_items": S.order_items_checked, "payments": S.payments_checked,
+                 "support_tickets": S.support_tickets_checked}[dataset]
+        return build(self.raw(f"raw_{dataset}"), *(getattr(self, p) for p in parents.get(dataset, [])))
+
     @cached_property
     def customer_keys(self) -> DataFrame:
         return S.customer_keys(self.raw("raw_customers"))

@@ -1,7 +1,7 @@
 """Data quality, referential and reconciliation reports.
 
 These make visible what the silver layer silently rejects or tolerates:
-expectation counts, orphans with a reason, shared attributes, totals that do
+orphans with a reason, shared attributes, totals that do
 not add up, unpaid orders and out-of-order customer changes.
 """
 
@@ -12,36 +12,11 @@ from pyspark.sql import functions as F
 
 from retailsmith.operators.components import connected_components
 from retailsmith.operators.joins import missing_parent
-from retailsmith.operators.quality import violation_counts
-from retailsmith.plans import silver as S
 from retailsmith.plans.silver import newest_versions
 
 MONEY = "decimal(22,2)"
 
 
-def data_quality_report(raw: dict[str, DataFrame]) -> DataFrame:
-    """Rows checked and violations per dataset and expectation (13 rules).
-
-    Rules are tested on each dataset's rows before its drop rules run.
-    """
-    customer_keys = S.customer_keys(raw["raw_customers"])
-    products = S.silver_products(raw["raw_products"])
-    orders = S.silver_orders(raw["raw_orders"], customer_keys)
-    checked = {
-        "customers": S.customers_checked(raw["raw_customers"]),
-        "products": S.products_checked(raw["raw_products"]),
-        "orders": S.orders_checked(raw["raw_orders"], customer_keys),
-        "order_items": S.order_items_checked(raw["raw_order_items"], orders, products),
-        "payments": S.payments_checked(raw["raw_payments"], orders),
-        "support_tickets": S.support_tickets_checked(raw["raw_support_tickets"], customer_keys),
-    }
-    out = None
-    for name, df in checked.items():
-        counts = violation_counts(df, S.EXPECTATIONS[name])
-        out = counts if out is None else out.unionByName(counts)
-    return out
-
-
 def orphan_quarantine(raw: dict[str, DataFrame], orders: DataFrame, products: DataFrame,
                       customer_keys: DataFrame) -> DataFrame:
     """Newest-version rows rejected for a missing parent, with the reason."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,11 +27,15 @@ def use_job_settings(spark: SparkSession) -> SparkSession:
 
 
 def build_session(master: str = "local[*]", app_name: str = "retailsmith",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the job settings applied."""
-    builder = (SparkSession.builder.master(master).appName(app_name)
-               .config("spark.ui.enabled", "false")
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the job settings applied.
+
+    Set ``shuffle_partitions`` to a few times the cluster's cores; without it,
+    the cluster's own setting holds.
+    """
+    builder = SparkSession.builder.master(master).appName(app_name).config("spark.ui.enabled", "false")
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in {**JOB_SETTINGS, **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
@@ -55,6 +60,12 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/retailsmith/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def derived_dir(spark: SparkSession, base_dir: str) -> str:
+    """The folder of the tables derived from a lakehouse folder, the same in every run."""
+    name = hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/retailsmith/derived-{name}"
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write a DataFrame to a new folder under the shared folder and read it back.
 

@@ -1,6 +1,6 @@
-"""Writing results out: BI exports, CSV for tools that cannot read tables.
+"""Writing results out: stored tables, BI exports, CSV for tools that cannot read tables.
 
-Exports are written to a new folder per run and published by appending one
+A version is written to a new folder per run and published by appending one
 row to a publish log last; readers follow the newest row.  An appended file
 appears whole (the commit protocol renames it into place), so a reader never
 sees a half-written export or a missing pointer, and a failed run leaves the
@@ -26,18 +26,36 @@ CSV_OPTIONS = {
 }
 
 
+def write_version(tables: dict[str, DataFrame], root: str) -> str:
+    """Write every table to a new folder ``<root>/runs/<run>``; readers do not see it before ``make_current``."""
+    run_dir = f"{root.rstrip('/')}/runs/{uuid.uuid4().hex[:12]}"
+    for name, df in tables.items():
+        df.write.mode("error").parquet(f"{run_dir}/{name}")
+    return run_dir
+
+
+def append_log(spark: SparkSession, rows: list[tuple], schema: str, log_dir: str) -> None:
+    """Add a few rows to a log; each call has its own folder, so that runs at the same time cannot meet."""
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{log_dir}/{uuid.uuid4().hex[:12]}")
+
+
+def read_log(spark: SparkSession, log_dir: str) -> DataFrame:
+    return spark.read.option("recursiveFileLookup", "true").parquet(log_dir)
+
+
+def make_current(spark: SparkSession, root: str, run_dir: str) -> None:
+    """Switch readers of ``root`` to a written version."""
+    append_log(spark, [(run_dir, dt.datetime.now(dt.timezone.utc))], "path string, published_at timestamp",
+               f"{root.rstrip('/')}/published")
+
+
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], export_root: str) -> DataFrame:
-    """Write every table to ``<root>/runs/<run>/<name>``, then log the run in ``<root>/published``.
+    """Replace the export in ``export_root`` by these tables, all at once.
 
     Returns (table_name, row_count), counted from the written folders.
     """
-    run = uuid.uuid4().hex[:12]
-    run_dir = f"{export_root.rstrip('/')}/runs/{run}"
-    for name, df in tables.items():
-        df.write.mode("error").parquet(f"{run_dir}/{name}")
-    published_at = dt.datetime.now(dt.timezone.utc)
-    spark.createDataFrame([(run, run_dir, published_at)], "run string, path string, published_at timestamp") \
-        .write.mode("append").parquet(f"{export_root.rstrip('/')}/published")
+    run_dir = write_version(tables, export_root)
+    make_current(spark, export_root, run_dir)
     report = None
     for name in tables:
         part = spark.read.parquet(f"{run_dir}/{name}").agg(F.count(F.lit(1)).alias("row_count")) \
@@ -48,8 +66,8 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], export_roo
 
 def current_export(spark: SparkSession, export_root: str, name: str) -> DataFrame:
     """Read one table of the most recently published export."""
-    log = spark.read.parquet(f"{export_root.rstrip('/')}/published")
-    path = log.orderBy(F.col("published_at").desc(), F.col("run").desc()).first()["path"]
+    log = read_log(spark, f"{export_root.rstrip('/')}/published")
+    path = log.orderBy(F.col("published_at").desc(), F.col("path").desc()).first()["path"]
     return spark.read.parquet(f"{path}/{name}")
 
 

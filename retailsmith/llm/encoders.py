@@ -39,8 +39,13 @@ class PieceEncoder:
                              == self.library.encode("word", add_special_tokens=False).ids)
         self.specials = [t.content for t in self.library.get_added_tokens_decoder().values()]
         self.memory_chars = memory_chars
+        # Two halves of the memory: when the newer is full it becomes the older, and pieces in use are carried over.
         self.remembered = 0
         self.ids: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        vocabulary = self.library.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def encode(self, text: str | None) -> np.ndarray:
         """Token ids of the whole text (None: empty), without added special tokens."""
@@ -49,29 +54,58 @@ class PieceEncoder:
         if DISPUTED_SPACE.search(text) or any(s in text for s in self.specials):
             return np.array(self.library.encode(text, add_special_tokens=False).ids, ID_TYPE)
         pieces = SPACED_PIECE.findall(text) if self.keeps_spaces else text.split()
-        if self.remembered > self.memory_chars:
-            self.ids.clear()
-            self.remembered = 0
-        known = self.ids
-        self._learn([p for p in set(pieces) if p not in known])
-        return np.frombuffer(b"".join(map(known.__getitem__, pieces)), ID_TYPE)
+        if self.remembered > self.memory_chars // 2:
+            self.older, self.ids, self.remembered = self.ids, {}, 0
+        self._learn(self._unknown(set(pieces)))
+        return np.frombuffer(b"".join(map(self.ids.__getitem__, pieces)), ID_TYPE)
+
+    def _unknown(self, pieces: set[str]) -> list[str]:
+        """The pieces that neither half of the memory holds; others are then in the newer half."""
+        known, older, unknown = self.ids, self.older, []
+        for piece in [p for p in pieces if p not in known]:
+            ids = older.get(piece)
+            if ids is None:
+                unknown.append(piece)
+            else:
+                known[piece] = ids
+                self.remembered += len(piece)
+        return unknown
 
     def _learn(self, pieces: list[str]) -> None:
         """Remember the ids of new pieces; those of a word and its marks are found apart, and most are known."""
-        known, parts, fresh = self.ids, {}, set()
+        known, parts, words, others = self.ids, {}, set(), set()
         for piece in pieces:
             if found := MARKED_WORD.fullmatch(piece):
                 word, marks = found.groups()
                 parts[piece] = (word.lower() if self.ignores_case else word, marks)
+                words.add(parts[piece][0])
+                others.add(marks)
             else:
                 parts[piece] = (piece, "")
-            fresh.update(p for p in parts[piece] if p not in known)
-        new = list(fresh)
-        for part, found in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False) if new else ()):
-            known[part] = np.array(found.ids, ID_TYPE).tobytes()
+                others.update(parts[piece])
+        words, others = self._unknown(words), self._unknown(others)
+        if not self._learn_together(words):
+            others += words
+        for part, found in zip(others, self._library_ids(others)):
+            known[part] = np.array(found, ID_TYPE).tobytes()
         for piece, (word, marks) in parts.items():
             known[piece] = known[word] + known[marks]
-        self.remembered += sum(map(len, new)) + sum(map(len, pieces))
+        self.remembered += sum(map(len, {*words, *others})) + sum(map(len, pieces))
+
+    def _library_ids(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.library.encode_batch_fast(texts, add_special_tokens=False)] if texts else []
+
+    def _learn_together(self, words: list[str]) -> bool:
+        """Encode plain words as one text, which costs less, if the tokenizer marks where each ends."""
+        if self.keeps_spaces or not words:
+            return not words
+        ids = np.array(self._library_ids([" ".join(words)])[0], ID_TYPE)
+        ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+        if len(ends) != len(words):
+            return False
+        raw = ids.tobytes()
+        self.ids.update(zip(words, map(raw.__getitem__, map(slice, [0, *ends], ends))))
+        return True
 
 
 @lru_cache(maxsize=2)

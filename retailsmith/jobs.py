@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from retailsmith.operators.schema import enforce_schema
 from retailsmith.plans import clickstream as CS
+from retailsmith.plans import follow_ups as U
 from retailsmith.plans import gold as G
 from retailsmith.plans import metrics as M
 from retailsmith.plans import reports as R
@@ -21,8 +22,8 @@ from retailsmith.plans.lakehouse import Lakehouse
 from retailsmith.plans.refresh import (daily_refresh, publish_gold, refresh_customer_history, refresh_dataset,
                                        refresh_orphans, refresh_table, refresh_with_counts)
 from retailsmith.session import derived_dir, fresh_dir, stored
+from retailsmith.sources import landing
 from retailsmith.sources.extract import extract_since_mark
-from retailsmith.sources.landing import landing_schema_drift_report as drift
 from retailsmith.sources.sinks import export_csv, read_csv_export
 from retailsmith.sources.tables import (CLICKSTREAM, LANDING_LINES, RAW_KEYS, declared_schema, read_table,
                                         stream_table)
@@ -299,6 +300,39 @@ def duplicate_customer_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.duplicate_customer_groups(_lh(spark, base_dir).dim_customer_current)
 
 
+# what followed an order, a payment, a price or a month end
+def payment_retry_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return U.payment_retry_outcomes(_lh(spark, base_dir).silver_payments)
+
+
+def repeat_purchase_rate(spark: SparkSession, base_dir: str, days: int = 90) -> DataFrame:
+    lh = _lh(spark, base_dir)
+    return U.repeat_purchase_rate(lh.dim_customer_current, lh.silver_orders, days)
+
+
+def order_fulfilment_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    lh = _lh(spark, base_dir)
+    return U.order_fulfilment_times(lh.silver_orders, lh.raw("raw_orders"))
+
+
+def list_price_deviation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales against list prices; replaces the stored price history first."""
+    lh = _lh(spark, base_dir)
+    history = refresh_table(U.list_price_history(lh.raw("raw_products")), derived_dir(spark, base_dir),
+                            "list_price_history")
+    lines = lh.fact_orders.select("ProductID", "OrderDate", "Quantity", "HistoricalUnitPrice")
+    return U.list_price_deviation(stored(lines, "order-lines"), history)
+
+
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    return U.products_bought_together(_lh(spark, base_dir).fact_orders)
+
+
+def revenue_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
+    lh = _lh(spark, base_dir)
+    return U.revenue_restatements(lh.raw("raw_orders"), lh.raw("raw_customers"))
+
+
 # click events
 def clickstream_silver_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return _lh(spark, base_dir).clickstream_silver
@@ -373,7 +407,11 @@ def bronze_support_tickets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def landing_schema_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return drift(read_table(spark, base_dir, LANDING_LINES))
+    return landing.landing_schema_drift_report(read_table(spark, base_dir, LANDING_LINES))
+
+
+def landing_type_inference(spark: SparkSession, base_dir: str) -> DataFrame:
+    return landing.landing_type_inference(read_table(spark, base_dir, LANDING_LINES))
 
 
 def clickstream_bronze(spark: SparkSession, base_dir: str) -> DataFrame:

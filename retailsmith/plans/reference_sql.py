@@ -249,6 +249,80 @@ SELECTS = {
         FROM f_orders f JOIN d_product p ON f.ProductID = p.ProductID GROUP BY ALL""",
     "orders_without_payment": """SELECT OrderID, CustomerID, OrderDate, Status, TotalAmount FROM s_orders
         WHERE OrderID NOT IN (SELECT OrderID FROM s_payments)""",
+    "payment_retry_outcomes": """WITH f AS (
+        SELECT p.PaymentMethod, p.CreatedAt, (SELECT min(q.payment_attempt_number) FROM s_payments q
+          WHERE q.OrderID = p.OrderID AND q.payment_attempt_number > p.payment_attempt_number
+            AND q.Status = 'Approved') AS again, p.OrderID
+        FROM s_payments p WHERE p.Status = 'Failed')
+      SELECT f.PaymentMethod, count(*) AS FailedAttempts, count(f.again) AS Recovered,
+        count(f.again) / count(*) AS RecoveryRate,
+        avg((epoch_us(q.CreatedAt) - epoch_us(f.CreatedAt)) / 3.6e9) AS AvgHoursToApproval
+      FROM f LEFT JOIN s_payments q ON q.OrderID = f.OrderID AND q.payment_attempt_number = f.again
+      GROUP BY f.PaymentMethod""",
+    "repeat_purchase_rate": """WITH o AS (SELECT *, row_number() OVER (PARTITION BY CustomerID ORDER BY OrderDate, OrderID)
+        AS rn FROM s_orders WHERE OrderDate IS NOT NULL),
+      b AS (SELECT a.CustomerID, EXISTS (SELECT 1 FROM o WHERE o.CustomerID = a.CustomerID AND o.rn > 1
+        AND o.OrderDate <= a.OrderDate + INTERVAL 2160 HOUR) AS again FROM o a WHERE a.rn = 1)
+      SELECT CAST(date_trunc('month', c.SignupDate) AS DATE) AS CohortMonth, count(*) AS Buyers,
+        count(*) FILTER (WHERE again) AS RepeatBuyers, count(*) FILTER (WHERE again) / count(*) AS RepeatRate
+      FROM d_current c JOIN b ON b.CustomerID = c.CustomerID WHERE c.SignupDate IS NOT NULL GROUP BY 1""",
+    "order_fulfilment_times": """WITH r AS (
+        SELECT OrderID, upper(trim(Status)) AS s, min(UpdatedAt) AS t FROM raw_orders
+        WHERE UpdatedAt IS NOT NULL GROUP BY ALL),
+      j AS (SELECT o.Channel, o.OrderDate, s.t AS shipped, c.t AS completed, x.t AS cancelled FROM s_orders o
+        LEFT JOIN r s ON s.OrderID = o.OrderID AND s.s = 'SHIPPED'
+        LEFT JOIN r c ON c.OrderID = o.OrderID AND c.s = 'COMPLETED'
+        LEFT JOIN r x ON x.OrderID = o.OrderID AND x.s = 'CANCELLED')
+      SELECT Channel, CAST(date_trunc('month', OrderDate) AS DATE) AS OrderMonth, count(*) AS Orders,
+        count(shipped) AS Shipped, count(completed) AS Completed, count(cancelled) AS Cancelled,
+        avg((epoch_us(shipped) - epoch_us(OrderDate)) / 8.64e10) AS AvgDaysToShip,
+        avg((epoch_us(completed) - epoch_us(OrderDate)) / 8.64e10) AS AvgDaysToComplete
+      FROM j GROUP BY 1, 2""",
+    "list_price_deviation": """WITH r AS (
+        SELECT *, row_number() OVER (PARTITION BY ProductID, UpdatedAt ORDER BY _ingested_at DESC NULLS LAST,
+          SKU DESC NULLS LAST, ProductName DESC NULLS LAST, Category DESC NULLS LAST, Description DESC NULLS LAST,
+          UnitPrice DESC NULLS LAST) AS rn
+        FROM raw_products WHERE ProductID IS NOT NULL AND UpdatedAt IS NOT NULL),
+      l AS (SELECT f.ProductID, f.Quantity, f.HistoricalUnitPrice AS sold,
+          (SELECT arg_max(coalesce(r.UnitPrice, -1), r.UpdatedAt) FROM r
+           WHERE r.rn = 1 AND r.ProductID = f.ProductID AND r.UpdatedAt <= f.OrderDate) AS listed
+        FROM f_orders f),
+      c AS (SELECT *, coalesce(listed >= 0 AND sold IS NOT NULL, false) AS ok FROM l)
+      SELECT ProductID, count(*) AS Lines, count(*) FILTER (WHERE ok) AS ComparedLines,
+        coalesce(sum(Quantity * listed) FILTER (WHERE ok), 0) AS ListAmount,
+        coalesce(sum(Quantity * sold) FILTER (WHERE ok), 0) AS SoldAmount,
+        coalesce(sum(Quantity * (sold - listed)) FILTER (WHERE ok), 0) AS Deviation
+      FROM c GROUP BY ProductID""",
+    "products_bought_together": """WITH b AS (SELECT DISTINCT OrderID, ProductID FROM f_orders),
+      n AS (SELECT ProductID, count(*) AS n FROM b GROUP BY ProductID)
+      SELECT x.ProductID AS ProductA, y.ProductID AS ProductB, count(*) AS Orders, any_value(p.n) AS OrdersA,
+        any_value(q.n) AS OrdersB,
+        count(*) * (SELECT count(DISTINCT OrderID) FROM b) / CAST(any_value(p.n) * any_value(q.n) AS DOUBLE) AS Lift
+      FROM b x JOIN b y ON x.OrderID = y.OrderID AND x.ProductID < y.ProductID
+        JOIN n p ON p.ProductID = x.ProductID JOIN n q ON q.ProductID = y.ProductID
+      GROUP BY x.ProductID, y.ProductID""",
+    # The books of every month end, each computed on its own from the rows known then.
+    "revenue_restatements": """WITH ends AS (
+        SELECT unnest(generate_series(
+          (SELECT date_trunc('month', min(_ingested_at AT TIME ZONE 'UTC')) FROM raw_orders),
+          (SELECT date_trunc('month', greatest((SELECT max(_ingested_at AT TIME ZONE 'UTC') FROM raw_orders),
+             (SELECT max(_ingested_at AT TIME ZONE 'UTC') FROM raw_customers)))), INTERVAL 1 MONTH)) AS m),
+      v AS (SELECT e.m, o.*, row_number() OVER (PARTITION BY e.m, o.OrderID ORDER BY o._ingested_at DESC,
+            o.UpdatedAt DESC NULLS LAST, o.CustomerID DESC NULLS LAST, o.OrderDate DESC NULLS LAST,
+            o.Channel DESC NULLS LAST, o.Status DESC NULLS LAST, o.TotalAmount DESC NULLS LAST) AS rn
+        FROM ends e JOIN raw_orders o ON o._ingested_at AT TIME ZONE 'UTC' < e.m + INTERVAL 1 MONTH
+        WHERE o.OrderID IS NOT NULL),
+      c AS (SELECT CustomerID, min(_ingested_at) AT TIME ZONE 'UTC' AS since FROM raw_customers GROUP BY CustomerID),
+      b AS (SELECT date_trunc('month', v.OrderDate AT TIME ZONE 'UTC') AS om, v.m, count(*) AS n,
+          coalesce(sum(v.TotalAmount), 0) AS r
+        FROM v JOIN c ON c.CustomerID = v.CustomerID AND c.since < v.m + INTERVAL 1 MONTH
+        WHERE v.rn = 1 AND v.OrderDate IS NOT NULL GROUP BY ALL),
+      g AS (SELECT o.om, e.m, coalesce(b.n, 0) AS n, coalesce(b.r, 0) AS r
+        FROM (SELECT DISTINCT om FROM b) o CROSS JOIN ends e LEFT JOIN b ON b.om = o.om AND b.m = e.m),
+      d AS (SELECT *, lag(n, 1, 0) OVER w AS n0, lag(r, 1, 0) OVER w AS r0 FROM g
+        WINDOW w AS (PARTITION BY om ORDER BY m))
+      SELECT CAST(om AS DATE) AS OrderMonth, CAST(m AS DATE) AS KnownMonth, n AS Orders, r AS Revenue,
+        r - r0 AS RevenueChange FROM d WHERE n <> n0 OR r <> r0""",
 }
 
 SELECTS.update({
@@ -414,6 +488,28 @@ RESCUED = " UNION ALL ".join(
               "raw_support_tickets"])
 
 OTHER_SELECTS = {
+    "landing_type_inference": r"""WITH l AS (
+        SELECT DISTINCT ON (file_path, line_number) file_path, line_number, regexp_replace(line, '\r$', '') AS line,
+          regexp_extract(file_path, '([^/]*)$', 1) AS name FROM landing_csv_lines),
+      h AS (SELECT file_path, regexp_extract(name, '^(.*?)_[0-9]', 1) AS entity, string_split(line, ',') AS cols
+        FROM l WHERE line_number = 1 AND name LIKE '%.csv'),
+      t AS (SELECT file_path, regexp_extract_all(line, '("(?:[^"]|"")*"|[^,]*)(?:,|$)', 1) AS parts
+        FROM l WHERE line_number > 1 AND line <> ''),
+      c AS (SELECT file_path, entity, unnest(cols) AS column_name, unnest(generate_series(1, len(cols))) AS pos FROM h),
+      q AS (SELECT c.entity, c.column_name, t.parts[c.pos] AS p FROM c LEFT JOIN t ON t.file_path = c.file_path),
+      v AS (SELECT entity, column_name, nullif(CASE WHEN starts_with(p, '"')
+          THEN replace(substr(p, 2, len(p) - 2), '""', '"') ELSE p END, '') AS v FROM q),
+      k AS (SELECT entity, column_name, v IS NOT NULL AS f,
+          regexp_full_match(v, '-?(0|[1-9][0-9]*)') AND try_cast(v AS BIGINT) IS NOT NULL AS i,
+          regexp_full_match(v, '-?(0|[1-9][0-9]*)\.[0-9]+') AND len(translate(v, '-.', '')) <= 38 AS x,
+          regexp_full_match(v, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_cast(v AS DATE) IS NOT NULL AS d,
+          regexp_full_match(v, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?')
+            AND try_cast(substr(v, 1, 19) AS TIMESTAMP) IS NOT NULL AS s FROM v),
+      n AS (SELECT entity, column_name, count(*) FILTER (WHERE f) AS filled, count(*) FILTER (WHERE i) AS integers,
+          count(*) FILTER (WHERE i OR x) AS decimals, count(*) FILTER (WHERE d) AS dates,
+          count(*) FILTER (WHERE s) AS timestamps FROM k GROUP BY ALL)
+      SELECT *, CASE filled WHEN 0 THEN 'STRING' WHEN integers THEN 'BIGINT' WHEN decimals THEN 'DECIMAL'
+        WHEN dates THEN 'DATE' WHEN timestamps THEN 'TIMESTAMP' ELSE 'STRING' END AS inferred_type FROM n""",
     "incremental_extract_since_watermark": """SELECT * FROM raw_orders
       WHERE UpdatedAt > TIMESTAMPTZ '2025-12-01 00:00:00+00'""",
     "enforce_layer_schema": "SELECT * FROM raw_orders",

@@ -105,6 +105,18 @@ def header_layout(file_headers: DataFrame, declared: list[str]) -> tuple[int, li
     return max(width, 1), extras
 
 
+def header_fields(lines: DataFrame, file_headers: DataFrame, width: int) -> DataFrame:
+    """(file_path, line_number, header, fields) of every record; ``width`` is that of the widest header."""
+    text = _strip_cr(F.col("line"))
+    schema = ", ".join(f"f{i} string" for i in range(width))
+    records = (lines.filter((F.col("line_number") > 1) & (text != ""))
+               .select("file_path", "line_number",
+                       F.from_csv(text, schema, {"escape": '"', "mode": "PERMISSIVE"}).alias("t")))
+    fields = F.array(*[F.col(f"t.f{i}") for i in range(width)])
+    return records.join(file_headers.select("file_path", "header"), "file_path").select(
+        "file_path", "line_number", "header", fields.alias("fields"))
+
+
 def parse_landing(lines: DataFrame, entity: str, ingested_at: Column | None = None,
                   select_by_name: bool = True) -> DataFrame:
     """Bronze rows of one entity from its landing records (batch or micro-batch).
@@ -118,18 +130,11 @@ def parse_landing(lines: DataFrame, entity: str, ingested_at: Column | None = No
     mine = mine.dropDuplicates(["file_path", "line_number"])
     file_headers = headers(mine)
     width, extras = header_layout(file_headers, declared)
-    fields = ", ".join(f"f{i} string" for i in range(width))
-    text = _strip_cr(F.col("line"))
-    records = (mine.filter((F.col("line_number") > 1) & (text != ""))
-               .select("file_path", "line_number",
-                       F.from_csv(text, fields, {"escape": '"', "mode": "PERMISSIVE"}).alias("t")))
-    tokens = F.array(*[F.col(f"t.f{i}") for i in range(width)])
-    bound = records.join(file_headers.select("file_path", "header"), "file_path", "inner") \
-        .select("file_path", "line_number", "header", tokens.alias("tokens"))
+    bound = header_fields(mine, file_headers, width)
 
     def raw_value(name: str) -> Column:
         pos = F.array_position(F.col("header"), F.lit(name)).cast("int")
-        return F.when(pos > 0, F.nullif(F.element_at(F.col("tokens"), pos), F.lit("")))
+        return F.when(pos > 0, F.nullif(F.element_at(F.col("fields"), pos), F.lit("")))
 
     raws = {name: raw_value(name) for name in declared + extras}
     values = bound.select("file_path", "line_number", *[raws[n].alias(n) for n in declared + extras])
@@ -162,36 +167,41 @@ def landing_schema_drift_report(lines: DataFrame) -> DataFrame:
                                              "first_seen", "positions")
 
 
-# Candidate types tried in order, narrowest first, for inferring a text column's type.
-INFERENCE_ORDER = ["int", "bigint", "decimal(38,2)", "date", "timestamp"]
+# What a value must match whole to count as a number; a code such as 0057 is text.
+WHOLE = r"-?(0|[1-9][0-9]*)"
+MOMENT = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
 
 
-def infer_text_types(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Propose a type for text columns from their values, in one aggregate pass.
+def landing_type_inference(lines: DataFrame) -> DataFrame:
+    """The type that fits every value of each landing column, with how many values fit each type.
 
-    A column gets the first candidate type that every non-NULL value fits
-    (the same strict patterns the ingest uses); otherwise it stays a string.
-    Leading zeros and ``+`` signs count as text, so codes such as phone
-    numbers are never proposed as numbers.  Returns (column_name,
-    inferred_type, values).
+    A column with a single unfitting value is a STRING; the counts show how
+    few there are.  All entities and files are read in one pass and counted
+    before the shuffle.
     """
-    aggs = []
-    for c in columns:
-        v = F.col(c)
-        aggs.append(F.count(v).alias(f"{c}__n"))
-        for t in INFERENCE_ORDER:
-            family = "decimal" if t.startswith("decimal") else t
-            fits = v.rlike(PATTERNS[family]) & typed(v, t).isNotNull()
-            if family in ("int", "bigint", "decimal"):
-                fits = fits & ~v.rlike(r"^[+]|^-?0[0-9]")
-            aggs.append(F.count_if(fits).alias(f"{c}__{family}"))
-    counts = df.agg(*aggs)
-    rows = []
-    for c in columns:
-        n = F.col(f"{c}__n")
-        choice = F.lit("string")
-        for t in reversed(INFERENCE_ORDER):
-            family = "decimal" if t.startswith("decimal") else t
-            choice = F.when((n > 0) & (F.col(f"{c}__{family}") == n), F.lit(t)).otherwise(choice)
-        rows.append(F.struct(F.lit(c).alias("column_name"), choice.alias("inferred_type"), n.alias("values")))
-    return counts.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    entity = F.regexp_extract(base_name(F.col("file_path")), rf"^({'|'.join(ENTITY_SCHEMAS)})_.*\.csv$", 1)
+    mine = lines.filter(entity != "").dropDuplicates(["file_path", "line_number"])
+    file_headers = headers(mine)
+    width = file_headers.agg(F.max(F.size("header"))).first()[0] or 1
+    named = F.posexplode("header").alias("pos", "column_name")
+    fields = (header_fields(mine, file_headers, width).select("file_path", "header", "fields", named)
+              .filter(F.array_position("header", F.col("column_name")) == F.col("pos") + 1)
+              .select("file_path", "column_name", F.nullif(F.col("fields")[F.col("pos")], F.lit("")).alias("v")))
+    # Columns of files without records count too.
+    unfilled = file_headers.select("file_path", F.explode("header").alias("column_name"), F.lit(None).cast("string").alias("v"))
+    v = F.col("v")
+
+    def fits(pattern: str) -> Column:
+        return v.rlike(rf"\A(?:{pattern})\z")
+
+    integer = fits(WHOLE) & v.try_cast("bigint").isNotNull()
+    fraction = fits(WHOLE + r"\.[0-9]+") & (F.length(F.translate(v, "-.", "")) <= 38)
+    counted = (fields.unionByName(unfilled).groupBy(entity.alias("entity"), "column_name")
+               .agg(F.count("v").alias("filled"), F.count_if(integer).alias("integers"),
+                    F.count_if(integer | fraction).alias("decimals"),
+                    F.count_if(fits(r"[0-9]{4}-[0-9]{2}-[0-9]{2}") & v.try_cast("date").isNotNull()).alias("dates"),
+                    F.count_if(fits(MOMENT) & F.substring(v, 1, 19).try_cast("timestamp").isNotNull()).alias("timestamps")))
+    filled = F.col("filled")
+    return counted.withColumn("inferred_type", F.when(filled == 0, "STRING").when(F.col("integers") == filled, "BIGINT")
+                              .when(F.col("decimals") == filled, "DECIMAL").when(F.col("dates") == filled, "DATE")
+                              .when(F.col("timestamps") == filled, "TIMESTAMP").otherwise("STRING"))

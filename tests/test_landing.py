@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from retailsmith.sources.landing import landing_schema_drift_report, parse_landing
+from retailsmith.sources.landing import landing_schema_drift_report, landing_type_inference, parse_landing
 from retailsmith.streaming.landing import bronze_from_landing
 
 A1 = dt.datetime(2025, 12, 29, 1, 0, 0)
@@ -95,20 +95,20 @@ def test_stream_ingest_is_incremental(spark, scratch_dir):
     assert widened.filter("OrderID = 1").first().CouponCode is None
 
 
-def test_infer_text_types(spark):
-    from retailsmith.sources.landing import infer_text_types
-    # Made-up column values for the test.
-    df = spark.createDataFrame([("12", "0057 311", "1.50", "2025-01-02", "Oro", None),
-                                ("-3", "+57 311", "2", "2025-02-28", "Plata", None),
-                                (None, "311", "x", "2025-02-30", None, None)],
-                               "a string, phone string, amount string, day string, tier string, empty string")
-    got = {r.column_name: r.inferred_type for r in
-           infer_text_types(df, ["a", "phone", "amount", "day", "tier", "empty"]).collect()}
-    assert got == {"a": "int", "phone": "string", "amount": "string", "day": "string", "tier": "string",
-                   "empty": "string"}
-    ok = spark.createDataFrame([("1.50", "2025-01-02 03:04:05"), ("2", None)], "m string, t string")
-    got = {r.column_name: r.inferred_type for r in infer_text_types(ok, ["m", "t"]).collect()}
-    assert got == {"m": "decimal(38,2)", "t": "timestamp"}
+def test_types_fit_every_value_of_a_column(spark):
+    # Made-up landing files; the second has a further column and the third no records.
+    files = [["a,phone,amount,day,tier,m,t", "12,0057 311,1.50,2025-01-02,Oro,1.50,2025-01-02 03:04:05",
+              "-3,+57 311,2,2025-02-28,Plata,2,", ",311,x,2025-02-30,,-0.5,2025-01-02 03:04:05.5"],
+             ["code,a,day,big", "0057,7,2025-02-28,99999999999999999999", '"1,5",8,,1'], ["empty,a"]]
+    rows = [(f"/landing/orders_20250101_a_{i}.csv", n + 1, line, A1)
+            for i, lines in enumerate(files) for n, line in enumerate(lines)]
+    found = {r.column_name: r for r in landing_type_inference(spark.createDataFrame(rows, LINES_DDL)).collect()}
+    assert {name: r.inferred_type for name, r in found.items()} == {
+        "a": "BIGINT", "phone": "STRING", "amount": "STRING", "day": "STRING", "tier": "STRING", "m": "DECIMAL",
+        "t": "TIMESTAMP", "code": "STRING", "big": "STRING", "empty": "STRING"}
+    day, amount = found["day"], found["amount"]
+    assert (day.filled, day.dates, amount.filled, amount.integers, amount.decimals) == (4, 3, 3, 1, 2)
+    assert found["empty"].filled == 0 and found["a"].filled == 4
 
 
 def test_repeated_landing_records_land_once(spark):

@@ -1,81 +1,47 @@
 """Type-2 customer history maintained incrementally from the customer stream.
 
-Open-source Spark has no MERGE on Parquet, so each micro-batch produces a new
-history snapshot instead of updating rows in place:
+Each micro-batch adds a folder that holds the complete versions of the
+customers it touches, and of no others, so the work of writing follows the
+size of the batch and not that of the history:
 
 1. the batch is cleaned as silver customers; rows without ``UpdatedAt`` go
    to a quarantine table and never enter the history;
-2. only the customers the batch touches are recomputed: their stored
-   versions plus the batch rows are re-versioned (``scd2_versions``), so a
-   late change is inserted at its place and a repeat collapses;
-3. untouched customers are carried over unchanged; the snapshot is written
-   to ``snapshots/v=<batch id>`` and then recorded in the commit log.
-
-A replayed batch id is skipped once committed (its snapshot is rewritten if
-the failure came before the commit), so restarts neither lose nor repeat
-changes.  The stored rows keep the winning ``_ingested_at`` for later
-tie-breaks; ``history_table`` hides it.
+2. the stored versions of the touched customers and the batch rows are
+   versioned again (``scd2_versions``), so a late change is inserted at its
+   place and a repeat collapses;
+3. readers take each customer from the newest batch that holds it.
+
+A retried batch leaves its own first attempt out and writes its folder again,
+so restarts neither lose nor repeat changes.  The stored rows keep the winning
+``_ingested_at`` for later tie-breaks; ``history_table`` hides it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailsmith.operators.history import END, START, scd2_versions
-from retailsmith.plans.silver import CUSTOMER_COLUMNS, EXPECTATIONS, customers_checked
 from retailsmith.operators.quality import apply_drops
+from retailsmith.plans.silver import CUSTOMER_COLUMNS, EXPECTATIONS, customers_checked
 from retailsmith.sources.tables import path_exists
-from retailsmith.streaming.tables import run_to_completion, write_batch
+from retailsmith.streaming.tables import read_batches, run_to_completion, write_batch
 
 KEY, SEQUENCE, ARRIVAL = "CustomerID", "UpdatedAt", "_ingested_at"
 
 
-def _commits_dir(root: str) -> str:
-    return f"{root}/commits"
-
-
-def latest_snapshot(spark: SparkSession, root: str) -> str | None:
-    """Path of the newest committed snapshot, or None before the first batch."""
-    if not path_exists(spark, _commits_dir(root)):
-        return None
-    log = spark.read.parquet(_commits_dir(root))
-    row = log.agg(F.max("batch_id").alias("b")).first()
-    return None if row["b"] is None else f"{root}/snapshots/v={row['b']}"
-
-
-def _committed(spark: SparkSession, root: str, batch_id: int) -> bool:
-    if not path_exists(spark, _commits_dir(root)):
-        return False
-    log = spark.read.parquet(_commits_dir(root))
-    return log.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
-
-
-def merge_changes(previous: DataFrame | None, changes: DataFrame) -> DataFrame:
-    """New history snapshot from a stored one and a batch of cleaned changes."""
-    rows = changes.filter(F.col(SEQUENCE).isNotNull()).select(*CUSTOMER_COLUMNS, ARRIVAL)
-    if previous is None:
-        return scd2_versions(rows, KEY, SEQUENCE, CUSTOMER_COLUMNS, ARRIVAL, keep_arrival=True)
-    touched = rows.select(KEY).distinct()
-    stored = previous.select(*CUSTOMER_COLUMNS, ARRIVAL)
-    affected = stored.join(touched, KEY, "left_semi")
-    untouched = previous.join(touched, KEY, "left_anti")
-    redone = scd2_versions(affected.unionByName(rows), KEY, SEQUENCE, CUSTOMER_COLUMNS, ARRIVAL,
-                           keep_arrival=True)
-    return untouched.select(*redone.columns).unionByName(redone)
-
-
 def apply_history_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    spark = batch.sparkSession
-    if _committed(spark, root, batch_id):
-        return
+    """Store the new versions of every customer that the batch touches."""
+    spark, versions_dir = batch.sparkSession, f"{root}/versions"
     cleaned = apply_drops(batch, EXPECTATIONS["customers"])
     write_batch(cleaned.filter(F.col(SEQUENCE).isNull()), f"{root}/quarantine", batch_id)
-    prev_path = latest_snapshot(spark, root)
-    previous = spark.read.parquet(prev_path) if prev_path else None
-    snapshot = merge_changes(previous, cleaned)
-    snapshot.write.mode("overwrite").parquet(f"{root}/snapshots/v={batch_id}")
-    spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(_commits_dir(root))
+    changes = cleaned.filter(F.col(SEQUENCE).isNotNull()).select(*CUSTOMER_COLUMNS, ARRIVAL)
+    if path_exists(spark, versions_dir):
+        # Versions from superseded folders may come along: they repeat rows of newer ones.
+        stored = read_batches(spark, versions_dir, without=batch_id).select(*changes.columns)
+        changes = changes.unionByName(stored.join(changes.select(KEY), KEY, "left_semi"))
+    write_batch(scd2_versions(changes, KEY, SEQUENCE, CUSTOMER_COLUMNS, ARRIVAL, keep_arrival=True),
+                versions_dir, batch_id)
 
 
 def maintain_customer_history(raw_customers_stream: DataFrame, root: str, available_now: bool = True):
@@ -88,11 +54,10 @@ def maintain_customer_history(raw_customers_stream: DataFrame, root: str, availa
 
 
 def history_table(spark: SparkSession, root: str) -> DataFrame:
-    """The current history: dim_customer columns of the newest snapshot."""
-    path = latest_snapshot(spark, root)
-    if path is None:
-        raise RuntimeError(f"no history has been committed under {root}")
-    return spark.read.parquet(path).select(*CUSTOMER_COLUMNS, START, END)
+    """The current history (columns of dim_customer): each customer's versions from its newest batch."""
+    newest = F.max("batch").over(Window.partitionBy(KEY))
+    return (spark.read.parquet(f"{root}/versions").withColumn("newest", newest).filter("batch = newest")
+            .select(*CUSTOMER_COLUMNS, START, END))
 
 
 def run_customer_history(spark: SparkSession, raw_customers_stream: DataFrame, root: str) -> DataFrame:

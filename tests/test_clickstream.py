@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from retailsmith import jobs
 from retailsmith.plans import clickstream as CS
@@ -142,3 +143,15 @@ def test_bronze_stream_takes_each_record_once_across_runs(spark, scratch_dir):
     got = run()
     want = jobs.clickstream_bronze(spark, folder)
     assert_same_rows(spark_rows(got), spark_rows(want), "bronze after replay")
+
+
+def test_a_payload_is_exactly_one_object(spark):
+    from retailsmith.sources.clickstream import parse_payload
+    # Made-up payloads.
+    good = ['{"event_id": "a"}', ' {"event_id": "a", "more": {"x": [1]}} ', '{}', '{"event_id": 5}', '{"event_id": "]} {"}']
+    bad = ['{"event_id": "a"} tail', '{"event_id": "a"} {"event_id": "b"}', '{"event_id": "a"}, {"event_id": "b"}', '[]',
+           '[{"event_id": "a"}]', '5', '"a"', 'null', '', '{"event_id": "a"', "{'event_id': 'a'}", '{"event_id": "a"},', None]
+    df = spark.createDataFrame([(p,) for p in good + bad], "payload string")
+    found = {r[0]: r[1] for r in df.select("payload", parse_payload(F.col("payload"))).collect()}
+    assert [p for p in good + bad if found[p] is not None] == good
+    assert found[good[3]].event_id == "5"

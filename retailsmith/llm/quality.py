@@ -77,8 +77,11 @@ def quality_counts(text: Column) -> Column:
 def cutoffs(measured: DataFrame, groups: list[str], far: float = 6.0, enough: int = 200) -> DataFrame:
     """Lowest and highest usual value of each measure, for each combination of ``groups``.
 
-    The usual range is the median plus or minus ``far`` times the spread of
-    the middle half.  A combination with fewer than ``enough`` documents takes
+    The usual range is the median plus or minus ``far`` times the spread, twice
+    the median distance from the median.  Where values lie evenly about the
+    median, that is the width of the middle half; but outliers on one side
+    widen it little until they are nearly half of all, so a source with much
+    junk still rejects it.  A combination with fewer than ``enough`` documents takes
     the range of its first group alone, or else that of the whole corpus.
     """
     sketches = stored(measured.groupBy(*groups, F.lit(True).alias("every")).agg(
@@ -88,8 +91,11 @@ def cutoffs(measured: DataFrame, groups: list[str], far: float = 6.0, enough: in
         own = sketches.groupBy(*by).agg(F.sum("n").alias("n"), F.max("every").alias("all"), *(F.kll_merge_agg_double(m).alias(m) for m in MEASURES))
         ranges = []
         for m, (_, least) in MEASURES.items():
-            low, middle, high = (F.kll_sketch_get_quantile_double(m, F.lit(q)) for q in (0.25, 0.5, 0.75))
-            reach = far * F.greatest(high - low, F.lit(least))
+            values = F.kll_sketch_get_quantile_double(m, F.array(*(F.lit((i + 0.5) / 100) for i in range(100))))
+            middle = values[50]
+            # Of the two middle distances the larger counts, so of two equal halves both are usual.
+            distances = F.array_sort(F.transform(values, lambda v: F.abs(v - middle)))
+            reach = far * F.greatest(2 * distances[50], F.lit(least))
             ranges.append(F.struct((middle - reach).alias("low"), (middle + reach).alias("high")).alias(m))
         return own.select(*by, *(["all"] if name != "first" else []), F.when(F.col("n") >= enough, F.struct(*ranges)).alias(name))
 

@@ -82,12 +82,13 @@ def cutoffs(measured: DataFrame, groups: list[str], far: float = 6.0, enough: in
     median, that is the width of the middle half; but outliers on one side
     widen it little until they are nearly half of all, so a source with much
     junk still rejects it.  A combination with fewer than ``enough`` documents takes
-    the range of its first group alone, or else that of the whole corpus.
+    the range of its first group alone, or, if that has too few as well, that
+    of the whole corpus, however small: the least spreads keep it open.
     """
     sketches = stored(measured.groupBy(*groups, F.lit(True).alias("every")).agg(
         F.count("*").alias("n"), *(F.kll_sketch_agg_double(m).alias(m) for m in MEASURES)), "quality-sketches")
 
-    def merged(by: list[str], name: str) -> DataFrame:
+    def merged(by: list[str], name: str, needed: int = enough) -> DataFrame:
         own = sketches.groupBy(*by).agg(F.sum("n").alias("n"), F.max("every").alias("all"), *(F.kll_merge_agg_double(m).alias(m) for m in MEASURES))
         ranges = []
         for m, (_, least) in MEASURES.items():
@@ -97,10 +98,10 @@ def cutoffs(measured: DataFrame, groups: list[str], far: float = 6.0, enough: in
             distances = F.array_sort(F.transform(values, lambda v: F.abs(v - middle)))
             reach = far * F.greatest(2 * distances[50], F.lit(least))
             ranges.append(F.struct((middle - reach).alias("low"), (middle + reach).alias("high")).alias(m))
-        return own.select(*by, *(["all"] if name != "first" else []), F.when(F.col("n") >= enough, F.struct(*ranges)).alias(name))
+        return own.select(*by, *(["all"] if name != "first" else []), F.when(F.col("n") >= needed, F.struct(*ranges)).alias(name))
 
     return (merged(groups, "own").join(merged(groups[:1], "first"), groups[:1])
-            .join(merged(["every"], "corpus"), "all")
+            .join(merged(["every"], "corpus", 1), "all")
             .select(*groups, F.coalesce("own", "first", "corpus").alias("usual")))
 
 
@@ -111,8 +112,7 @@ def judge(docs: DataFrame, columns: list[str] | None = None, text: str = "text",
     ``row`` holds the given columns, or all, so that no name can clash.  The
     base rule fails documents with fewer than ``min_words`` words or with more
     than ``max_repeated`` of them in repeated passages; they take no part in
-    the cutoffs.  Null texts have no words, null groups count as one group,
-    and a corpus too small for cutoffs is judged by the base rule alone.
+    the cutoffs.  Null texts have no words, null groups count as one group.
     """
     keys = [f"g{i}" for i in range(len(groups))]
     percent = round(100 * max_repeated)

@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 # One random-looking 32-bit value for each byte value, by rule.
 GEAR = np.array([int.from_bytes(hashlib.blake2b(bytes([b]), digest_size=4).digest(), "little")
                  for b in range(256)], np.uint32)
-MIN_CHUNK, USUAL_CHUNK, MAX_CHUNK = 32, 128, 1024
+# Small enough that a text of a few sentences has several chunks, so an edit leaves some of them as they were.
+MIN_CHUNK, USUAL_CHUNK, MAX_CHUNK = 16, 32, 256
 # Upper bits that must be zero for a cut: more below the usual size, fewer above.
-STRICT_BITS, LOOSE_BITS = 9, 5
+STRICT_BITS, LOOSE_BITS = 6, 3
 # A chunk is one integer: 48 bits of digest, then 16 of length.
 LENGTH_BITS = 16
 

@@ -105,3 +105,13 @@ def test_chunks_survive_a_shift():
     assert (chunks.from_text(chunks.as_text(whole)) == whole).all()
     ends = chunks.chunk_ends(text.encode())
     assert ends[-1] == len(text) and max(np.diff([0, *ends])) <= chunks.MAX_CHUNK
+
+
+def test_short_texts_keep_chunks_through_an_edit():
+    texts = [" ".join(str(n * k * 7919) for n in range(1, 60))[:100 + k] for k in range(1, 201)]
+    half = word = 0
+    for text, other in zip(texts, texts[1:] + texts[:1]):
+        whole, middle = chunks.fingerprint(text), len(text) // 2
+        half += chunks.containment(whole, chunks.fingerprint(text[:-middle] + other[:middle])) > 0
+        word += chunks.containment(whole, chunks.fingerprint(text[:middle] + "changed" + text[middle + 7:])) > 0
+    assert half >= 195 and word >= 195

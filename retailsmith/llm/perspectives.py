@@ -22,17 +22,20 @@ def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", turn: s
     in code points, end exclusive: the speaker's words and the closing mark.
 
     Turns are ordered by number, then speaker and text; unnumbered ones come
-    last.  Exact repeats of a turn count once.  A missing speaker is called
-    ``unknown``, a missing text is empty, and a turn without a conversation is
-    one of its own.  A conversation of narrators alone has no participant and
-    gives no row.
+    last.  Exact repeats of a numbered turn count once; unnumbered ones may be
+    said again, so all stay.  A missing speaker is called ``unknown``, a missing
+    text is empty, and every turn without a conversation is one of its own.  A
+    conversation of narrators alone has no participant and gives no row.
     """
     name = F.coalesce(F.col(speaker), F.lit("unknown"))
     said = F.struct(F.col(turn).isNull().alias("last"), F.col(turn).alias("turn"), name.alias("speaker"),
                     F.coalesce(text, F.lit("")).alias("text"))
-    alone = F.when(F.col(conversation).isNull(), F.xxhash64(turn, speaker, text))
-    whole = (turns.select(F.col(conversation).alias("conv_id"), alone.alias("alone"), said.alias("said"))
-             .groupBy("conv_id", "alone").agg(F.array_sort(F.collect_set("said")).alias("turns")))
+    rows = turns.select(F.col(conversation).alias("conv_id"), said.alias("said"))
+    numbered = F.collect_set(F.when(~F.col("said.last"), F.col("said")))
+    unnumbered = F.collect_list(F.when(F.col("said.last"), F.col("said")))
+    whole = (rows.filter("conv_id IS NOT NULL").groupBy("conv_id")
+             .agg(F.array_sort(F.concat(numbered, unnumbered)).alias("turns"))
+             .unionByName(rows.filter("conv_id IS NULL").select("conv_id", F.array("said").alias("turns"))))
     told = F.array(*map(F.lit, narrators)) if narrators else F.array().cast("array<string>")
     people = F.array_except(F.array_distinct(F.transform("turns", lambda t: t["speaker"])), told)
     each = whole.select("conv_id", "turns", F.explode(people).alias("speaker"))

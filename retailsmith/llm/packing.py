@@ -6,7 +6,7 @@ depends on their lengths alone, so the plan is made on the number of pieces
 of each length, a table no longer than the capacity however large the corpus:
 
 1. Dominance reduction after Martello and Toth: for each length, largest
-   first, a set of at most two pieces is fixed for good when no other way of
+   first, a set of at most three pieces is fixed for good when no other way of
    filling its sequence could save one.
 2. Best-fit decreasing over what remains.
 
@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import zlib
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -70,35 +71,54 @@ def dominant_sets(counts: np.ndarray, capacity: int) -> list[Shape]:
     For the largest length left, with ``room`` beside it, the best partner is
     the largest that fits.  Any filling of the room can be swapped for that
     partner, at no loss, if the partner fills the room, if no two pieces fit
-    the room, or if no three do and no two are together longer than it.
+    the room, or if no three do and no two are together longer than it.  If no
+    three do, any filling can also be swapped for the partner and the largest
+    piece that fits beside it, unless two pieces longer than the latter fit.
     """
     fixed = []
     for length in range(capacity, 0, -1):
         while counts[length]:
-            room = capacity - length
             counts[length] -= 1
-            present = np.flatnonzero(counts[:room + 1])
+            others = partners(counts, capacity - length)
             counts[length] += 1
-            if not len(present):
-                fixed.append(Shape(int(counts[length]), ((length, 1),)))
-                counts[length] = 0
+            if others is None:
                 break
-            partner, least = int(present[-1]), int(present[0])
-            if partner < room and 2 * least <= room:
-                if 3 * least <= room:
-                    break
-                # The longest pair that fits the room, for each piece the largest that fits beside it.
-                beside = np.searchsorted(present, room - present, side="right") - 1
-                pairs = (present + present[beside])[beside >= 0]
-                if pairs.max() > partner:
-                    break
-            n = int(counts[length] // 2 if partner == length else min(counts[length], counts[partner]))
-            fixed.append(Shape(n, ((length, 1), (partner, 1))))
-            counts[length] -= n
-            counts[partner] -= n
+            chosen = Counter((length, *others))
+            n = min(int(counts[piece]) // each for piece, each in chosen.items())
+            fixed.append(Shape(n, tuple(chosen.items())))
+            for piece, each in chosen.items():
+                counts[piece] -= n * each
     return fixed
 
 
+def partners(counts: np.ndarray, room: int) -> tuple[int, ...] | None:
+    """The pieces that dominate every other filling of ``room``; None if no set of up to two does."""
+    present = np.flatnonzero(counts[:room + 1])
+    if not len(present):
+        return ()
+
+    def least(pieces: int, above: int = 0) -> int:
+        """Length of the shortest ``pieces`` longer than ``above``; more than the room if there are fewer."""
+        lengths = present[np.searchsorted(present, above, side="right"):][:pieces]
+        shortest = np.repeat(lengths, np.minimum(counts[lengths], pieces))[:pieces]
+        return int(shortest.sum()) if len(shortest) == pieces else room + 1
+
+    partner = int(present[-1])
+    if partner == room or least(2) > room:
+        return (partner,)
+    if least(3) <= room:
+        return None
+    # The longest pair that fits the room, for each piece the largest that fits beside it.
+    beside = np.searchsorted(present, room - present, side="right") - 1
+    beside -= (present[beside] == present) & (counts[present] == 1) & (beside >= 0)
+    if (present + present[beside])[beside >= 0].max(initial=0) <= partner:
+        return (partner,)
+    second = int(beside[-1])
+    if second >= 0 and least(2, int(present[second])) > room:
+        return (partner, int(present[second]))
+    return None
+
+
 def best_fit(counts: np.ndarray, capacity: int) -> list[Shape]:
     """Best-fit decreasing over the pieces in ``counts``, equal sequences handled together."""
     rooms: list[int] = []  # distinct room left in open sequences, ascending

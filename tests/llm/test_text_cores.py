@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import cache
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 from retailsmith.llm import chunk_fingerprints as chunks
 from retailsmith.llm.byte_bpe import TreeEncoder
 from retailsmith.llm.encoders import PieceEncoder
-from retailsmith.llm.packing import packing_plan
+from retailsmith.llm.packing import dominant_sets, packing_plan
 from retailsmith.llm.quality import repeated_words
 from retailsmith.llm.simple8b import pack, unpack
 from retailsmith.llm.token_counts import TokenCounter
@@ -89,6 +90,38 @@ def test_plan_places_every_piece(capacity, data):
     assert (placed == counts).all()
 
 
+@cache
+def least_sequences(pieces: tuple[int, ...], capacity: int) -> int:
+    """By brute force; ``pieces`` in descending order."""
+    if not pieces:
+        return 0
+    found = []
+
+    def fill(left: tuple[int, ...], room: int, start: int) -> None:
+        found.append(least_sequences(left, capacity))
+        for i in range(start, len(left)):
+            if left[i] <= room:
+                fill(left[:i] + left[i + 1:], room - left[i], i)
+
+    fill(pieces[1:], capacity - pieces[0], 0)
+    return 1 + min(found)
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.integers(5, 24), st.data())
+def test_fixed_sets_cost_no_sequence(capacity, data):
+    pieces = data.draw(st.lists(st.integers(max(1, capacity // 6), capacity), max_size=8))
+    left = np.bincount(pieces, minlength=capacity + 1) if pieces else np.zeros(capacity + 1, int)
+    fixed = sum(shape.copies for shape in dominant_sets(left, capacity))
+    rest = tuple(sorted(np.repeat(np.arange(capacity + 1), left).tolist(), reverse=True))
+    assert fixed + least_sequences(rest, capacity) == least_sequences(tuple(sorted(pieces, reverse=True)), capacity)
+
+
+def test_a_dominant_pair_beside_the_largest_piece_is_fixed():
+    counts = np.bincount([11, 5, 4], minlength=21)
+    assert [(s.copies, dict(s.runs)) for s in dominant_sets(counts, 20)] == [(1, {11: 1, 5: 1, 4: 1})]
+
+
 def test_plan_is_close_to_the_least_number_of_sequences():
     counts = np.bincount(np.random.default_rng(5).integers(1, 2049, 20_000), minlength=2049)
     sequences = sum(shape.copies for shape in packing_plan(counts, 2048))

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailsmith.llm import (byte_bpe, chunk_fingerprints, packing, perspectives, quality, secret_scan, simhash,
+from retailsmith.llm import (byte_bpe, chunk_fingerprints, language_id, packing, perspectives, quality, secret_scan, simhash,
                              token_counts, token_files, toxicity)
 from retailsmith.session import fresh_dir
 from retailsmith.sources.tables import read_table
@@ -97,3 +97,13 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     scored = read_table(spark, base_dir, "documents").select(
         "doc_id", held_out().alias("held_out"), toxicity.toxicity_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted language of each document; a quarter of all, by a checksum of the id, is kept from training."""
+    docs = read_table(spark, base_dir, "documents")
+    left_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = language_id.fit_languages(docs.filter(~left_out))
+    return docs.select("doc_id", left_out.alias("held_out"),
+                       language_id.predicted_language(F.col("text"), model).alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.ambiguous")

@@ -19,13 +19,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retailsmith.llm.encoders import in_groups
 from retailsmith.session import stored
 
 BUCKETS = 1 << 15
 SPACE = 32
 UNKNOWN = "und"
 # Characters looked at together; bounds the memory that long texts take.
-WINDOW = 1 << 18
+WINDOW = 1 << 17
 # Neighbouring n-grams share letters, so each counts for a part of the evidence.
 EVIDENCE = 0.25
 
@@ -51,20 +52,22 @@ def _ngrams(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     Each letter gives one n-gram of each length.  Whatever stands between words
     is a single space for them, so words' first and last letters are told apart.
     """
-    codes = _letters()[np.frombuffer("\0".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)]
-    owner = np.repeat(np.arange(len(texts)), [len(t) + 1 for t in texts])[:len(codes)]
-    codes = np.concatenate([[SPACE], codes, [SPACE, SPACE]]).astype(np.uint64)
-    for at in range(0, len(owner), WINDOW):
-        part = codes[at:at + WINDOW + 3]
-        before, own, after, last = part[:-3], part[1:-2], part[2:-1], part[3:]
-        letter = own != SPACE
-        two = before[letter] << np.uint64(21) | own[letter]
-        three = two ^ after[letter] << np.uint64(42)
-        four = three * np.uint64(3) + np.where(after[letter] == SPACE, SPACE, last[letter]).astype(np.uint64)
-        doc = owner[at:at + WINDOW][letter]
-        for size, grams in enumerate((two, three, four)):
-            mixed = (grams + np.uint64(size)) * np.uint64(0x9E3779B97F4A7C15)
-            yield doc, (mixed >> np.uint64(64 - 15)).astype(np.int64)
+    first = 0
+    for group in in_groups(texts):
+        ends = np.cumsum([len(t) + 1 for t in group])
+        points = np.frombuffer("\0".join(["", *group, "", ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
+        for at in range(0, int(ends[-1]), WINDOW):
+            part = _letters()[points[at:at + WINDOW + 3]].astype(np.uint64)
+            before, own, after, last = part[:-3], part[1:-2], part[2:-1], part[3:]
+            letter = own != SPACE
+            two = before[letter] << np.uint64(21) | own[letter]
+            three = two ^ after[letter] << np.uint64(42)
+            four = three * np.uint64(3) + np.where(after[letter] == SPACE, SPACE, last[letter]).astype(np.uint64)
+            doc = first + np.searchsorted(ends, at + np.flatnonzero(letter), side="right")
+            for size, grams in enumerate((two, three, four)):
+                mixed = (grams + np.uint64(size)) * np.uint64(0x9E3779B97F4A7C15)
+                yield doc, (mixed >> np.uint64(64 - 15)).astype(np.int64)
+        first += len(group)
 
 
 def _margins(texts: list[str], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

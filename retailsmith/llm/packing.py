@@ -48,11 +48,11 @@ def document_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int,
     Null texts are empty: one piece that holds ``end_id`` alone.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = piece_encoder(tokenizer).encode
+        encode_all = piece_encoder(tokenizer).encode_all
         for batch in batches:
             rows = []
-            for doc, body in zip(batch["doc"], batch["body"]):
-                ids = np.append(encode(body), end_id).astype(ID_TYPE)
+            for doc, body in zip(batch["doc"], encode_all(batch["body"])):
+                ids = np.append(body, end_id).astype(ID_TYPE)
                 first = len(ids) % capacity or capacity
                 edges = [0, *range(first, len(ids) + 1, capacity)]
                 rows += [(None if pd.isna(doc) else int(doc), i, a, b - a, zlib.crc32(ids[a:b].tobytes()))

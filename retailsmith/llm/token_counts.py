@@ -1,77 +1,58 @@
-"""Token counts of whole texts, most of them without running the tokenizer.
+"""Token counts of whole texts, most pieces of which never reach the tokenizer.
 
 Before counting, every string of the vocabulary is encoded on its own; those
 that come back as one token are proven one-token words.  A text is then cut
-into pre-tokens: proven ones count as one, and only the rest are merged by the
+into pieces: proven ones count as one, and only the rest are merged by the
 library, once per distinct piece and worker.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
-import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from retailsmith.llm.encoders import DISPUTED_SPACE, PieceEncoder
-
-# Beyond this character, libraries of different Unicode versions may class a character differently.
-SETTLED = "ɐ"
+from retailsmith.llm.encoders import ID_TYPE, PieceEncoder, in_groups
 
 
 class TokenCounter:
-    """Counts tokens for one tokenizer file that drops white space; remembers a bounded number of pieces."""
+    """Counts tokens for one tokenizer file that drops white space."""
 
-    def __init__(self, path: str, memory_pieces: int = 400_000):
-        encoder = PieceEncoder(path)
-        self.library, self.specials = encoder.library, encoder.specials
-        if encoder.keeps_spaces:
+    def __init__(self, path: str):
+        self.encoder = PieceEncoder(path)
+        if self.encoder.keeps_spaces:
             raise ValueError("the one-token shortcut needs a tokenizer that drops white space")
-        with open(path, encoding="utf-8") as f:
-            splits = json.load(f)["pre_tokenizer"]["pretokenizers"]
-        self.pre_token = regex.compile(next(s["pattern"]["Regex"] for s in splits if s["type"] == "Split"))
-        self.memory_pieces = memory_pieces
         self.one_token = self._proven()
-        self.counts: dict[str, int] = {}
 
     def _proven(self) -> frozenset[str]:
-        """Vocabulary strings that are one pre-token and encode alone as exactly one token."""
-        words = {w.removesuffix("</w>") for w in self.library.get_vocab() if w.endswith("</w>")}
-        plain = sorted(w for w in words if w.isascii() and self.pre_token.fullmatch(w))
-        found = self.library.encode_batch_fast(plain, add_special_tokens=False)
+        """Plain vocabulary strings that encode alone as exactly one token."""
+        library = self.encoder.library
+        words = {w.removesuffix("</w>") for w in library.get_vocab() if w.endswith("</w>")}
+        plain = sorted(w for w in words if w.isascii() and (w.isalpha() or not any(map(str.isalnum, w))))
+        found = library.encode_batch_fast(plain, add_special_tokens=False)
         return frozenset(w for w, e in zip(plain, found) if len(e.ids) == 1)
 
-    def _merged(self, pieces: list[str]) -> Iterator[int]:
-        return (len(e.ids) for e in self.library.encode_batch_fast(pieces, add_special_tokens=False))
-
     def count(self, text: str | None) -> int:
         """Tokens of the whole text (None: 0), equal to the library's count."""
-        if not text:
-            return 0
-        if DISPUTED_SPACE.search(text) or any(s in text for s in self.specials):
-            return next(self._merged([text]))
-        pieces = text.split()
-        known = self.counts
-        if len(known) > self.memory_pieces:
-            known.clear()
-        rest = []
-        for piece in set(pieces):
-            if piece in known:
-                continue
-            if max(piece) >= SETTLED:
-                rest.append((piece, 0, piece))
-                continue
-            hard = [w for w in self.pre_token.findall(piece.lower()) if w not in self.one_token]
-            direct = len(self.pre_token.findall(piece.lower())) - len(hard)
-            known[piece] = direct
-            rest += [(piece, direct, w) for w in hard]
-        for (piece, direct, _), n in zip(rest, self._merged([w for *_, w in rest]) if rest else ()):
-            known[piece] = known.get(piece, 0) + n
-        return sum(map(known.__getitem__, pieces))
+        return next(self.count_all([text]))
+
+    def count_all(self, texts: Iterable[str | None]) -> Iterator[int]:
+        """Tokens of every text, in order."""
+        for group in in_groups(texts):
+            whole, pieces, starts = self.encoder.cut(group)
+            distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+            rest = [i for i, piece in enumerate(distinct) if piece.lstrip(" \n").lower() not in self.one_token]
+            merged = [distinct[i] for i in rest]
+            self.encoder.learn(merged)
+            size = np.ones(len(distinct), np.int64)
+            size[rest] = [len(self.encoder.ids[piece]) // ID_TYPE.itemsize for piece in merged]
+            before = np.concatenate([[0], np.cumsum(size[pieces.indices.to_numpy()])])
+            for i, n in enumerate(np.diff(before[starts]).tolist()):
+                yield len(whole[i]) if i in whole else n
 
 
 @lru_cache(maxsize=2)
@@ -84,6 +65,6 @@ def token_count(text: Column, tokenizer: str) -> Column:
     """Number of tokens of a text under a tokenizer file, without special tokens; null counts as empty."""
     @F.pandas_udf("long")
     def counted(texts: pd.Series) -> pd.Series:
-        return texts.map(token_counter(tokenizer).count).astype("int64")
+        return pd.Series(token_counter(tokenizer).count_all(texts), dtype="int64")
 
     return counted(F.coalesce(text, F.lit("")))

@@ -39,7 +39,7 @@ def write_token_table(docs: DataFrame, path: str, tokenizer: str, end_id: int |
     their text.  A block closes once it holds ``block_ids`` ids.
     """
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, part = piece_encoder(tokenizer).encode, TaskContext.get().partitionId()
+        encode_all, part = piece_encoder(tokenizer).encode_all, TaskContext.get().partitionId()
         end = np.array([] if end_id is None else [end_id], ID_TYPE)
         block, before, keys, held = 0, 0, [], []
 
@@ -51,8 +51,8 @@ def write_token_table(docs: DataFrame, path: str, tokenizer: str, end_id: int |
 
         size = 0
         for batch in batches:
-            for doc, body in zip(batch["doc"], batch["body"]):
-                ids = np.concatenate([encode(body), end])
+            for doc, body in zip(batch["doc"], encode_all(batch["body"])):
+                ids = np.concatenate([body, end])
                 keys.append(None if pd.isna(doc) else int(doc))
                 held.append(ids)
                 size += len(ids)

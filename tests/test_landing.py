@@ -139,3 +139,22 @@ def test_file_split_over_batches_lands_whole(spark, scratch_dir, header_first):
         lines = spark.readStream.schema(schema).parquet(f"{root}/lines")
         out = bronze_from_landing(spark, lines, "customers", f"{root}/tables", f"{root}/checkpoint")
     assert sorted((r.CustomerID, r.FullName) for r in out.collect()) == [(1, "Ann"), (2, "Bob"), (3, "Cid")]
+
+
+@pytest.mark.parametrize("entity", ["customers", "products", "orders", "order_items", "payments", "support_tickets"])
+def test_a_record_delivered_again_lands_once(spark, scratch_dir, entity):
+    # Made-up landing records; lines 2 and 4 come again in later batches, once before their file's header is known.
+    from retailsmith.sources.landing import ENTITY_SCHEMAS
+    key, root = ENTITY_SCHEMAS[entity][0][0], os.path.join(scratch_dir, f"again-{entity}")
+    first, other = f"/landing/{entity}_20250701_a_01.csv", f"/landing/{entity}_20250702_a_01.csv"
+    parts = [[(first, 1, key), (first, 2, "1"), (first, 4, "3"), (other, 2, "7")],
+             [(first, 2, "1"), (first, 3, "2"), (other, 2, "7")],
+             [(other, 1, key), (first, 4, "3"), (first, 5, "4")],
+             [(other, 2, "7"), (other, 1, key), (first, 3, "2")]]
+    for i, part in enumerate(parts):
+        (spark.createDataFrame([(*record, A1) for record in part], LINES_DDL).coalesce(1)
+         .write.mode("append").parquet(f"{root}/lines"))
+        stream = spark.readStream.schema(LINES_DDL).parquet(f"{root}/lines")
+        out = bronze_from_landing(spark, stream, entity, f"{root}/tables", f"{root}/checkpoint")
+    found = sorted((r[key], r._source_file[-19:], r._line_number) for r in out.collect())
+    assert [(k, line) for k, _, line in found] == [(1, 2), (2, 3), (3, 4), (4, 5), (7, 2)]

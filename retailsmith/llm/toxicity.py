@@ -4,8 +4,8 @@ Many voters read a labelled sample: a lexicon of insults, patterns, and terms
 that mark toxic documents in the sample itself (whole words, and word
 beginnings, which catch inflected forms).  Each votes "toxic" or abstains; one
 votes "clean" where no other speaks, and the reviewer's label is a voter too.
-A generative label model estimates how often each voter speaks in toxic and
-in clean documents, and which voters repeat each other, from their agreement.
+A generative label model estimates how accurate each of the others is, and which
+of them repeat each other, from their agreement.
 A linear classifier over the terms is then trained on the model's posterior
 labels and scores every document.
 """
@@ -44,6 +44,8 @@ PATTERNS = [
 
 # Least log-likelihood gain for a term to mark toxic documents; chance rarely reaches it among many terms.
 EVIDENCE = 20
+# Correlation within the classes from which two voters count as repeating each other.
+REPEATS = 0.3
 # Weight of an insult, and the bias, before any document is seen.
 INSULT_WEIGHT, CLEAN_BIAS = 9.0, -4.0
 
@@ -81,15 +83,18 @@ def marking_terms(sample: DataFrame, most: int) -> list[str]:
     return [row.term for row in found.select("term").collect()]
 
 
-def posterior_labels(votes: np.ndarray, rounds: int = 50) -> np.ndarray:
+def posterior_labels(votes: np.ndarray, reviewed: np.ndarray, reviewer: float = 0.95, rounds: int = 50) -> np.ndarray:
     """Probability that each document is toxic, from which voters speak (documents x voters, 0 or 1).
 
-    A two-class model fitted by expectation maximisation.  ``rates`` are the
-    voters' accuracies: how often each speaks in either class.  Voters whose
-    votes still correlate within the classes repeat each other, and each
-    counts for its share of them.
+    A two-class model fitted by expectation maximisation.  A voter's accuracy is
+    how much more often it speaks in one class than in the other; only the
+    reviewer's, who labels every document, is given.  An abstention says
+    nothing: a voter that knows one language is silent in all others, whatever
+    they say.  Voters whose votes correlate within the classes repeat each
+    other, and each counts for its share of them.
     """
-    toxic = votes[:, 0].astype(float) * 0.9 + 0.05
+    toxic = np.where(reviewed == 1, reviewer, 1 - reviewer)
+    prior = np.log(toxic / (1 - toxic)) + np.log((reviewed.sum() + 1) / (len(reviewed) - reviewed.sum() + 1))
     share = np.ones(votes.shape[1])
     for i in range(rounds):
         rates = np.stack([(w @ votes + 0.1) / (w.sum() + 1) for w in (1 - toxic, toxic)])
@@ -97,16 +102,14 @@ def posterior_labels(votes: np.ndarray, rounds: int = 50) -> np.ndarray:
             rest = votes - np.outer(1 - toxic, rates[0]) - np.outer(toxic, rates[1])
             spread = np.sqrt((rest ** 2).mean(0)) + 1e-6
             alike = (rest.T @ rest) / len(votes) / np.outer(spread, spread)
-            share = 1 / np.maximum(1, np.clip(alike, 0, 1).sum(0))
-        prior = np.clip(toxic.mean(), 0.001, 0.999)
-        spoken, silent = np.log(rates[1] / rates[0]), np.log((1 - rates[1]) / (1 - rates[0]))
-        odds = np.log(prior / (1 - prior)) + votes @ (share * (spoken - silent)) + (share * silent).sum()
+            share = 1 / np.maximum(1, np.where(alike > REPEATS, alike, 0).sum(0))
+        odds = prior + votes @ (share * np.log(rates[1] / rates[0]))
         toxic = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return toxic
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
-                 sample_rows: int = 20_000, voters: int = 200, features: int = 2_000) -> ToxicityModel:
+                 sample_rows: int = 20_000, voters: int = 600, features: int = 2_000) -> ToxicityModel:
     """Fit the model on at most ``sample_rows`` labelled documents, drawn by a hash of their key.
 
     ``labels`` holds the keys and 0/1 labels to learn from; rows with a null
@@ -133,14 +136,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
 
     rows = (sample.select("toxic", found("body").alias("f")).select("toxic", "f.*").toPandas()
             .sort_values(["toxic", "terms"], key=lambda c: c.map(str)))
-    # Voters: the reviewer, the lexicon and the strongest terms, the patterns, and silence.
+    # Voters: the lexicon and the strongest terms, the patterns, and silence.
     speaking = min(len(vocabulary), len(INSULTS) + voters)
-    votes = np.zeros((len(rows), 1 + speaking + len(patterns) + 1), np.float32)
-    votes[:, 0] = rows["toxic"]
+    votes = np.zeros((len(rows), speaking + len(patterns) + 1), np.float32)
     for i, (own, matched) in enumerate(zip(rows["terms"], rows["patterns"])):
-        votes[i, [1 + t for t in own if t < speaking] + [1 + speaking + p for p in matched]] = 1
-    votes[:, -1] = ~votes[:, 1:-1].any(1)
-    toxic = posterior_labels(votes)
+        votes[i, [t for t in own if t < speaking] + [speaking + p for p in matched]] = 1
+    votes[:, -1] = ~votes[:, :-1].any(1)
+    toxic = posterior_labels(votes, rows["toxic"].to_numpy())
 
     return _linear_classifier(rows["terms"].tolist(), toxic, vocabulary)
 

@@ -25,6 +25,9 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 FIRST_SEAM = regex.compile(r"(?<=[^\s\x1c-\x1f\x85])[ \n]")
 LAST_SEAM = regex.compile(r"(?r)(?<=[^\s\x1c-\x1f\x85])[ \n]")
 
+# A run of white space too long for the split pattern: all but its last character is one piece, or all at the end.
+LONG_SPACE = regex.compile(r"(?<![\s\x1c-\x1f\x85])[ \t-\r]{4096,}(?![\s\x1c-\x1f\x85])")
+
 
 class TreeEncoder:
     """Encodes and decodes with the merge ranks of one tiktoken file."""
@@ -38,11 +41,22 @@ class TreeEncoder:
         self.leaf_chars = leaf_chars
 
     def encode(self, text: str) -> list[int]:
+        ids, at = [], 0
+        for run in LONG_SPACE.finditer(text) if len(text) > self.leaf_chars else ():
+            end = run.end() - (run.end() < len(text))
+            ids += self._tree(text[at:run.start()]) + self._space(text[run.start():end])
+            at = end
+        return ids + self._tree(text[at:])
+
+    def _tree(self, text: str) -> list[int]:
         if len(text) <= self.leaf_chars:
             return self.merges.encode_ordinary(text)
         middle = len(text) // 2
         left, right = text[:middle], text[middle:]
-        return self.join(left, self.encode(left), right, self.encode(right))
+        return self.join(left, self._tree(left), right, self._tree(right))
+
+    def _space(self, run: str) -> list[int]:
+        return self.merges._encode_single_piece(run)
 
     def join(self, left: str, left_ids: list[int], right: str, right_ids: list[int]) -> list[int]:
         """Ids of ``left + right`` from the ids of both."""

@@ -11,7 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retailsmith.llm.arrays import running
+
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
+# What opens both marks; in a text or name it gets a space, so that nobody's words can open or close a turn.
+MARK, PLAIN = "<|im_", "< |im_"
+
+
+def _unmarked(text: Column) -> Column:
+    return F.replace(text, F.lit(MARK), F.lit(PLAIN))
 
 
 def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn", speaker: str = "role",
@@ -25,11 +33,13 @@ def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", turn: s
     last.  Exact repeats of a numbered turn count once; unnumbered ones may be
     said again, so all stay.  A missing speaker is called ``unknown``, a missing
     text is empty, and every turn without a conversation is one of its own.  A
-    conversation of narrators alone has no participant and gives no row.
+    conversation of narrators alone has no participant and gives no row.  A turn
+    mark inside a text or name is written with a space in it (``< |im_start|>``),
+    and a line break in a name as a space.
     """
-    name = F.coalesce(F.col(speaker), F.lit("unknown"))
+    name = F.translate(_unmarked(F.coalesce(speaker, F.lit("unknown"))), "\r\n", "  ")
     said = F.struct(F.col(turn).isNull().alias("last"), F.col(turn).alias("turn"), name.alias("speaker"),
-                    F.coalesce(text, F.lit("")).alias("text"))
+                    _unmarked(F.coalesce(text, F.lit(""))).alias("text"))
     rows = turns.select(F.col(conversation).alias("conv_id"), said.alias("said"))
     numbered = F.collect_set(F.when(~F.col("said.last"), F.col("said")))
     unnumbered = F.collect_list(F.when(F.col("said.last"), F.col("said")))
@@ -48,15 +58,10 @@ def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", turn: s
                 .otherwise(F.concat(F.lit("user name="), t["speaker"])))
         return F.concat(F.lit(OPEN), role, F.lit("\n"))
 
-    def place(seen: Column, t: Column) -> Column:
-        start = seen["at"] + F.length(head(t))
-        end = start + F.length(t["text"]) + len(CLOSE)
-        span = F.struct(start.alias("start"), end.alias("end"))
-        return F.struct(end.alias("at"), F.when(own(t), F.array_append(seen["spans"], span))
-                        .otherwise(seen["spans"]).alias("spans"))
-
-    none = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
+    ends = running(F.transform("turns", lambda t: F.length(head(t)) + F.length(t["text"]) + len(CLOSE)), lambda a, b: a + b)
+    learned = F.filter(F.zip_with("turns", ends, lambda t, end: F.when(own(t), F.struct(
+        (end - F.length(t["text"]) - len(CLOSE)).alias("start"), end.alias("end")))), lambda span: span.isNotNull())
     rendered = F.array_join(F.transform("turns", lambda t: F.concat(head(t), t["text"], F.lit(CLOSE))), "")
     return each.select("conv_id", "speaker", F.size("turns").alias("n_turns"), rendered.alias("text"),
-                       F.aggregate("turns", none, place, lambda seen: seen["spans"]).alias("learned")).select(
+                       learned.alias("learned")).select(
         "conv_id", "speaker", "n_turns", F.size("learned").alias("n_learned"), "text", "learned")

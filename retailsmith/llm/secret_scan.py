@@ -18,6 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retailsmith.llm.arrays import blocks, bound, running
 from retailsmith.session import stored
 
 
@@ -56,21 +57,15 @@ SPAN = "array<struct<start:int,rank:int,end:int,kind:string,role:string>>"
 
 def _placed(kind: Kind, rank: int, found: Column, between: Column) -> Column:
     """Spans of a kind's matches: each starts where the match before ended, plus the text between."""
-    def add(seen: Column, pair: Column) -> Column:
-        start = seen["at"] + pair["gap"]
-        end = start + F.length(pair["match"])
-        size = F.length(F.regexp_extract(pair["match"], kind.pattern, kind.value)) if kind.value else F.lit(kind.least)
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
-                        F.lit(kind.name).alias("kind"), F.lit(kind.role).alias("role"))
-        spans = F.when(size.between(kind.least, kind.most), F.array_append(seen["spans"], span))
-        return F.struct(end.alias("at"), spans.otherwise(seen["spans"]).alias("spans"))
-
-    pairs = F.zip_with(found, F.slice(between, F.lit(1), F.size(found)),
-                       lambda match, gap: F.struct(match.alias("match"), gap.alias("gap")))
-    none = F.array().cast(SPAN)
-    return (F.when(F.size(found) > 0, F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), add,
-                                                  lambda seen: seen["spans"]))
-            .otherwise(none))
+    def span(match: Column, end: Column) -> Column:
+        size = F.length(F.regexp_extract(match, kind.pattern, kind.value)) if kind.value else F.lit(kind.least)
+        return F.when(size.between(kind.least, kind.most), F.struct(
+            (end - F.length(match)).alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
+            F.lit(kind.name).alias("kind"), F.lit(kind.role).alias("role")))
+
+    steps = F.zip_with(found, F.slice(between, F.lit(1), F.size(found)), lambda match, gap: gap + F.length(match))
+    spans = F.zip_with(found, running(steps, lambda a, b: a + b), span)
+    return F.when(F.size(found) > 0, F.filter(spans, lambda s: s.isNotNull())).otherwise(F.array().cast(SPAN))
 
 
 def _with_spans(docs: DataFrame, text: str, kinds: list[Kind], first_rank: int, into: str) -> DataFrame:
@@ -135,14 +130,19 @@ def redact_secrets(docs: DataFrame, text: str = "text", reach: int = 200, mask:
     """The documents with every reported span replaced by ``mask``; overlapping spans get one mask."""
     found = find_secrets(docs, text=text, reach=reach)
     body = F.col("row").getField(text)
-
-    def cut(seen: Column, span: Column) -> Column:
-        fresh = span["start"] >= seen["at"]
-        gap = F.substring(body, seen["at"] + 1, span["start"] - seen["at"])
-        return F.struct(F.greatest(seen["at"], span["end"]).alias("at"),
-                        F.when(fresh, F.concat(seen["out"], gap, F.lit(mask))).otherwise(seen["out"]).alias("out"))
-
-    clean = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), cut,
-                        lambda seen: F.concat(seen["out"], F.substring(body, seen["at"] + 1, F.length(body))))
+    # A span's mask follows the text since the farthest end before it, if it starts there or later.
+    ends = running(F.col("spans.end"), lambda a, b: F.greatest(a, b))
+    cuts = F.zip_with("spans", F.concat(F.array(F.lit(0)), ends), lambda span, at: F.struct(
+        at.alias("at"), F.coalesce(span["start"], F.length(body)).alias("start"), span.isNull().alias("last")))
+
+    def without(block: Column) -> Column:
+        # Finding a place in a text takes time in proportion to it, so each block of spans has its own stretch.
+        first, size = block[0]["at"], F.greatest(F.array_max(F.transform(block, lambda c: c["start"])) - block[0]["at"], F.lit(0))
+        return bound(F.substring(body, first + 1, size), lambda part: F.array_join(F.transform(block, lambda c: F.when(
+            c["start"] >= c["at"], F.concat(F.substring(part, c["at"] - first + 1, c["start"] - c["at"]),
+                                            F.when(c["last"], "").otherwise(mask))).otherwise("")), ""))
+
+    clean = F.array_join(F.transform(blocks(F.col("cuts")), without), "")
+    found = found.withColumn("cuts", F.when(F.size("spans") > 0, cuts))
     return found.select(*(F.when(F.size("spans") > 0, clean).otherwise(body).alias(c) if c == text
                           else F.col("row").getField(c).alias(c) for c in docs.columns))

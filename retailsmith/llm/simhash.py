@@ -140,10 +140,16 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: i
     smallest text hash stays; a null key counts as larger than any other.
     """
     found = near_duplicates(docs, shingle_words, distance, key, text)
-    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")
-    kept = found.groupBy("component").agg(F.min(order).alias("kept")).select("kept.doc_id", "kept.text_hash")
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash", "n")
+    kept = (found.groupBy("component", "doc_id", "text_hash").agg(F.count("*").alias("n"))
+            .groupBy("component").agg(F.min(order).alias("kept")).select("kept.*"))
     kept = stored(kept, "simhash-kept")
-    d, k = docs.alias("d"), kept.alias("k")
-    same = (F.col(f"d.{key}").cast("long").eqNullSafe(F.col("k.doc_id"))
-            & (F.xxhash64(F.coalesce(F.col(f"d.{text}"), F.lit(""))) == F.col("k.text_hash")))
-    return d.join(k, same, "left_semi").dropDuplicates([key, text])
+
+    def matching(some: DataFrame) -> DataFrame:
+        d, k = docs.alias("d"), some.alias("k")
+        same = (F.col(f"d.{key}").cast("long").eqNullSafe(F.col("k.doc_id"))
+                & (F.xxhash64(F.coalesce(F.col(f"d.{text}"), F.lit(""))) == F.col("k.text_hash")))
+        return d.join(k, same, "left_semi")
+
+    # Only rows found more than once are compared as a whole.
+    return matching(kept.filter("n = 1")).unionByName(matching(kept.filter("n > 1")).dropDuplicates([key, text]))

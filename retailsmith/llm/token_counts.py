@@ -22,18 +22,18 @@ from retailsmith.llm.encoders import ID_TYPE, PieceEncoder, in_groups
 class TokenCounter:
     """Counts tokens for one tokenizer file that drops white space."""
 
-    def __init__(self, path: str):
-        self.encoder = PieceEncoder(path)
+    def __init__(self, path: str, memory_chars: int = 8_000_000):
+        self.encoder = PieceEncoder(path, memory_chars)
+        self.library = self.encoder.library
         if self.encoder.keeps_spaces:
             raise ValueError("the one-token shortcut needs a tokenizer that drops white space")
         self.one_token = self._proven()
 
     def _proven(self) -> frozenset[str]:
         """Plain vocabulary strings that encode alone as exactly one token."""
-        library = self.encoder.library
-        words = {w.removesuffix("</w>") for w in library.get_vocab() if w.endswith("</w>")}
+        words = {w.removesuffix("</w>") for w in self.library.get_vocab() if w.endswith("</w>")}
         plain = sorted(w for w in words if w.isascii() and (w.isalpha() or not any(map(str.isalnum, w))))
-        found = library.encode_batch_fast(plain, add_special_tokens=False)
+        found = self.library.encode_batch_fast(plain, add_special_tokens=False)
         return frozenset(w for w, e in zip(plain, found) if len(e.ids) == 1)
 
     def count(self, text: str | None) -> int:

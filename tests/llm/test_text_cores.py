@@ -49,7 +49,7 @@ def test_piecewise_ids_equal_the_library(name):
 
 
 def test_token_counts_equal_the_library():
-    counter = TokenCounter(tokenizer("word_bpe_49k.json"), memory_pieces=3)
+    counter = TokenCounter(tokenizer("word_bpe_49k.json"), memory_chars=3)
     assert "the" in counter.one_token
     for text in ODD_TEXTS + [None]:
         assert counter.count(text) == len(counter.library.encode(text or "", add_special_tokens=False).ids)
@@ -148,3 +148,12 @@ def test_short_texts_keep_chunks_through_an_edit():
         half += chunks.containment(whole, chunks.fingerprint(text[:-middle] + other[:middle])) > 0
         word += chunks.containment(whole, chunks.fingerprint(text[:middle] + "changed" + text[middle + 7:])) > 0
     assert half >= 195 and word >= 195
+
+
+@pytest.mark.parametrize("run", [" ", "\n", " \n", "\t\r"])
+def test_very_long_white_space_is_encoded(run):
+    encoder = TreeEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    for text in (f"a{run * 3000}b c", f"{run * 3000}", f"x {run * 2500}"):
+        assert encoder.encode(text) == encoder.merges.encode_ordinary(text)
+    text = f"a{run * 1_000_000}b"
+    assert encoder.decode(encoder.encode(text)) == text.encode()

@@ -6,20 +6,28 @@ and a declared type may widen losslessly (int -> bigint, float -> double, a
 decimal to one with more digits on both sides).  A declared column that is
 missing, or whose type changes otherwise, is refused before anything is
 written.
+
+Every stored table is held to the schema it was last written with.  Schemas are
+kept beside the data as numbered versions (``SchemaLog``), one for each
+compatible change.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from retailsmith.sources.tables import child_names
+
 
 class SchemaViolation(ValueError):
     pass
 
 
 def _widens(old: T.DataType, new: T.DataType) -> bool:
-    if old == new:
+    if old.simpleString() == new.simpleString():
         return True
     integral = [T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType()]
     if old in integral and new in integral:
@@ -31,9 +39,14 @@ def _widens(old: T.DataType, new: T.DataType) -> bool:
     return False
 
 
-def enforce_schema(df: DataFrame, declared: T.StructType) -> DataFrame:
-    """Return ``df`` shaped as the declared schema plus any new columns, or raise."""
+def enforce_schema(df: DataFrame, declared: T.StructType, may_lack: bool = False) -> DataFrame:
+    """Return ``df`` shaped as the declared schema plus any new columns, or raise.
+
+    With ``may_lack``, missing columns are left out instead: in a table of batches they read NULL.
+    """
     actual = {f.name: f for f in df.schema.fields}
+    if may_lack:
+        declared = T.StructType([f for f in declared.fields if f.name in actual])
     problems = []
     for f in declared.fields:
         if f.name not in actual:
@@ -52,3 +65,52 @@ def enforce_schema(df: DataFrame, declared: T.StructType) -> DataFrame:
     target = T.StructType([T.StructField(f.name, kept(f), True) for f in declared.fields]
                           + [T.StructField(f.name, f.dataType, True) for f in added])
     return df.to(target)
+
+
+class SchemaLog:
+    """The schema versions of a stored table, as ``<folder>/<number>.json``."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+
+    def _file(self, number: int):
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{number}.json")
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
+
+    def versions(self) -> list[int]:
+        return sorted(int(n[:-len(".json")]) for n in child_names(self.spark, self.folder) if n.endswith(".json"))
+
+    def latest(self) -> T.StructType | None:
+        if not (versions := self.versions()):
+            return None
+        fs, path = self._file(versions[-1])
+        stream = fs.open(path)
+        try:
+            return T.StructType.fromJson(json.loads(
+                self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")))
+        finally:
+            stream.close()
+
+    def held(self, df: DataFrame, may_lack: bool = False) -> DataFrame:
+        """``df`` shaped as the newest version; raises where it is not compatible."""
+        declared = self.latest()
+        if declared is None or declared.simpleString() == df.schema.simpleString():
+            return df
+        return enforce_schema(df, declared, may_lack)
+
+    def record(self, schema: T.StructType) -> None:
+        """Add a version if the schema adds or widens columns; columns it lacks stay."""
+        latest = self.latest()
+        if latest is not None:
+            new = {f.name: f for f in schema.fields}
+            old = {f.name for f in latest.fields}
+            schema = T.StructType([new.get(f.name, f) for f in latest.fields] + [f for f in schema.fields if f.name not in old])
+            if schema.simpleString() == latest.simpleString():
+                return
+        # Not overwritten: of two writers at the same time, the second one fails.
+        fs, path = self._file(max(self.versions(), default=0) + 1)
+        stream = fs.create(path, False)
+        try:
+            stream.write(bytearray(schema.json().encode()))
+        finally:
+            stream.close()

@@ -39,7 +39,7 @@ def refresh_table(df: DataFrame, root: str, name: str) -> DataFrame:
     """Replace the stored table ``name`` by ``df`` and return it as stored."""
     run_dir = write_version({name: df}, f"{root}/{name}")
     make_current(df.sparkSession, f"{root}/{name}", run_dir)
-    return df.sparkSession.read.schema(df.schema).parquet(f"{run_dir}/{name}")
+    return df.sparkSession.read.parquet(f"{run_dir}/{name}")
 
 
 def refresh_dataset(lakehouse: Lakehouse, dataset: str, root: str, run: str | None = None) -> DataFrame:
@@ -52,7 +52,7 @@ def refresh_dataset(lakehouse: Lakehouse, dataset: str, root: str, run: str | No
     append_log(lakehouse.spark, [(run or uuid.uuid4().hex, now, r.dataset, r.rule, r.action, found["rows_checked"],
                                   found[r.rule]) for r in rules], COUNT_SCHEMA, f"{root}/expectations")
     make_current(lakehouse.spark, f"{root}/{name}", run_dir)
-    return lakehouse.spark.read.schema(rows.schema).parquet(f"{run_dir}/{name}")
+    return lakehouse.spark.read.parquet(f"{run_dir}/{name}")
 
 
 def refresh_silver(lakehouse: Lakehouse, root: str, run: str | None = None) -> Lakehouse:

@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailsmith.operators.schema import SchemaLog
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -27,10 +29,18 @@ CSV_OPTIONS = {
 
 
 def write_version(tables: dict[str, DataFrame], root: str) -> str:
-    """Write every table to a new folder ``<root>/runs/<run>``; readers do not see it before ``make_current``."""
-    run_dir = f"{root.rstrip('/')}/runs/{uuid.uuid4().hex[:12]}"
-    for name, df in tables.items():
+    """Write every table to a new folder ``<root>/runs/<run>``; readers do not see it before ``make_current``.
+
+    Each table is held to the schema it was last written with; one that is not
+    compatible stops the run before anything is written.
+    """
+    root = root.rstrip("/")
+    logs = {name: SchemaLog(df.sparkSession, f"{root}/schemas/{name}") for name, df in tables.items()}
+    held = {name: logs[name].held(df) for name, df in tables.items()}
+    run_dir = f"{root}/runs/{uuid.uuid4().hex[:12]}"
+    for name, df in held.items():
         df.write.mode("error").parquet(f"{run_dir}/{name}")
+        logs[name].record(df.schema)
     return run_dir
 
 

@@ -34,17 +34,18 @@ def ingest_csv_changes(spark: SparkSession, landing_dir: str, entity: str, table
                        checkpoint: str, available_now: bool = True, pattern: str | None = None):
     """Start the CSV change ingest; ``pattern`` (a file-name glob such as
     ``orders_*.csv``) routes files of a shared folder to this entity."""
-    reader = spark.readStream.format("text").option("wholetext", True).option("recursiveFileLookup", True)
+    reader = spark.readStream.format("text").option("lineSep", "\n").option("recursiveFileLookup", True)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     files = reader.load(landing_dir)
-    files = with_file_columns(files).select("file_path", "arrived_at", "value")
+    files = with_file_columns(files).select("file_path", "arrived_at", "split_start", "value")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         stamp = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
         # Every file of this folder belongs to the entity, whatever its name.
-        bronze = parse_landing(csv_records(batch), entity, stamp, select_by_name=False)
-        write_batch(bronze, table_dir, batch_id, source="csv")
+        records = csv_records(batch).persist()
+        write_batch(parse_landing(records, entity, stamp, select_by_name=False), table_dir, batch_id, source="csv")
+        records.unpersist()
 
     return _start(files, apply, checkpoint, f"{entity}_csv_changes", available_now)
 
@@ -53,7 +54,7 @@ def ingest_parquet_changes(spark: SparkSession, landing_dir: str, entity: str, t
                            checkpoint: str, schema, available_now: bool = True):
     files = (spark.readStream.schema(schema).option("recursiveFileLookup", True)
              .option("mergeSchema", True).parquet(landing_dir))
-    files = with_file_columns(files)
+    files = with_file_columns(files).drop("split_start")
     declared = [c for c, _ in ENTITY_SCHEMAS[entity]]
 
     def apply(batch: DataFrame, batch_id: int) -> None:

@@ -321,7 +321,7 @@ def list_price_deviation(spark: SparkSession, base_dir: str) -> DataFrame:
     history = refresh_table(U.list_price_history(lh.raw("raw_products")), derived_dir(spark, base_dir),
                             "list_price_history")
     lines = lh.fact_orders.select("ProductID", "OrderDate", "Quantity", "HistoricalUnitPrice")
-    return U.list_price_deviation(stored(lines, "order-lines"), history)
+    return U.list_price_deviation(lines, history)
 
 
 def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:

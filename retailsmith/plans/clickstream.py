@@ -161,19 +161,19 @@ def approx_top_viewed_products(events: DataFrame, k: int = 20) -> DataFrame:
 def clickstream_delivery_report(records: DataFrame) -> DataFrame:
     """Daily delivery health of the topic: replays, re-sends, unparsable and late records.
 
-    Replays are exact copies, so records are first collapsed per record id
-    (counting the copies) and each distinct record's payload is parsed once.
+    Replays are exact copies, so distinct records are counted by their id; what
+    the report needs is taken from the payloads first, so these are not shuffled.
     """
-    copies = (records.groupBy(*RECORD_ID)
-              .agg(F.count("*").alias("_copies"), F.first("kafka_ts").alias("kafka_ts"),
-                   F.first("payload").alias("payload"))
-              .select(*RECORD_ID, "kafka_ts", "_copies", parse_payload(F.col("payload")).alias("e")))
-    ok = is_event_object(F.col("e"))
+    facts = records.select(*RECORD_ID, "kafka_ts", parse_payload(F.col("payload")).alias("e")).select(
+        *RECORD_ID, F.struct("kafka_ts", is_event_object(F.col("e")).alias("ok"), "e.event_id",
+                             F.col("e.timestamp").try_cast("timestamp").alias("event_ts")).alias("fact"))
+    copies = (facts.groupBy(*RECORD_ID).agg(F.count("*").alias("_copies"), F.first("fact").alias("fact"))
+              .select(*RECORD_ID, "_copies", "fact.*"))
+    ok = F.col("ok")
     per_day = (copies.groupBy(F.to_date("kafka_ts").alias("kafka_date"))
                .agg(F.sum("_copies").alias("records"), F.count("*").alias("distinct_records"),
                     F.count_if(~ok).alias("unparsable")))
-    parsed = copies.filter(ok).select(*RECORD_ID, "kafka_ts", F.col("e.event_id").alias("event_id"),
-                                      F.col("e.timestamp").try_cast("timestamp").alias("event_ts"))
+    parsed = copies.filter(ok).select(*RECORD_ID, "kafka_ts", "event_id", "event_ts")
     pos = F.struct("kafka_ts", "kafka_partition", "kafka_offset")
     first = (parsed.filter(F.col("event_id").isNotNull()).groupBy("event_id")
              .agg(F.min(pos).alias("_first")))

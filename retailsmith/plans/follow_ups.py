@@ -14,7 +14,7 @@ from retailsmith.functions import cleanse as C
 from retailsmith.functions.keys import fractional_days
 from retailsmith.operators.dedup import latest_per_key
 from retailsmith.operators.history import END, START, scd2_versions
-from retailsmith.operators.joins import point_in_time_join
+from retailsmith.operators.ranges import as_of_join
 from retailsmith.session import stored
 
 HOUR_MICROS = 3_600_000_000
@@ -88,10 +88,10 @@ def list_price_history(raw_products: DataFrame) -> DataFrame:
 def list_price_deviation(order_lines: DataFrame, price_history: DataFrame) -> DataFrame:
     """Per product: what its lines sold for against the list prices valid at the order time.
 
-    Pass stored tables: adaptive execution can then split a product with a
-    large share of the lines.
+    Lines and prices are merged in order of time, day by day, so neither a product
+    with very many prices nor one with a large share of the lines slows it.
     """
-    lines = point_in_time_join(order_lines, price_history, "ProductID", "OrderDate", ["ListPrice"])
+    lines = as_of_join(order_lines, price_history, ["ProductID"], "OrderDate", START, ["ListPrice"])
     compared = F.col("ListPrice").isNotNull() & F.col("HistoricalUnitPrice").isNotNull()
 
     def amount(price: str) -> F.Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from retailsmith.operators.components import connected_components
 from retailsmith.operators.joins import missing_parent
 from retailsmith.plans.silver import newest_versions
+from retailsmith.session import stored
 
 MONEY = "decimal(22,2)"
 
@@ -135,12 +136,15 @@ def duplicate_customer_groups(current_customers: DataFrame) -> DataFrame:
 
     Each shared value links its customers to the value's smallest customer (a
     star, never all pairs); groups are the connected components of the links.
+    Both sides of each join are stored first: shuffles alone then feed it, and
+    adaptive execution can split a value that very many customers share.
     """
+    customers = stored(current_customers.select("CustomerID", "Email", "Phone"), "customer-contacts")
     edges = None
     for attr in ("Email", "Phone"):
-        held = current_customers.select("CustomerID", F.col(attr).alias("v")).filter(F.col("v").isNotNull())
+        held = customers.select("CustomerID", F.col(attr).alias("v")).filter(F.col("v").isNotNull())
         anchor = held.groupBy("v").agg(F.min("CustomerID").alias("anchor"), F.count("*").alias("n"))
-        e = (held.join(anchor.filter(F.col("n") >= 2), "v")
+        e = (held.join(stored(anchor.filter(F.col("n") >= 2), "shared-values"), "v")
              .select(F.col("CustomerID").alias("src"), F.col("anchor").alias("dst")))
         edges = e if edges is None else edges.unionByName(e)
     comp = connected_components(edges)

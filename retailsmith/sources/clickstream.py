@@ -17,6 +17,7 @@ RECORD_ID = ["kafka_topic", "kafka_partition", "kafka_offset"]
 KAFKA_COLUMNS = ["kafka_topic", "kafka_partition", "kafka_offset", "kafka_ts"]
 PAYLOAD_SCHEMA = ("event_id: string, event_type: string, customer_id: string, product_id: string, "
                   "session_id: string, timestamp: string, channel: string, app_version: string")
+END_MARK = "end of payload"
 # A time of day alone would be read as today's.
 DATED = r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}"
 EVENT_COLUMNS = ["event_id", "event_type", "customer_id", "product_id", "session_id", "event_ts",
@@ -26,13 +27,15 @@ EVENT_COLUMNS = ["event_id", "event_type", "customer_id", "product_id", "session
 def parse_payload(payload: Column) -> Column:
     """The payload parsed once: event fields as text, NULL when it is not exactly one JSON object.
 
-    It is read as the only element of an array, because the JSON reader
-    ignores whatever follows a complete value.
+    It is read as an element of an array, because the JSON reader ignores
+    whatever follows a complete value; the array is complete only with the
+    mark behind it.
     """
-    listed = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), f"array<struct<{PAYLOAD_SCHEMA}>>",
-                         {"allowSingleQuotes": "false"})
+    listed = F.from_json(F.concat(F.lit("["), payload, F.lit(f',{{"event_id":"{END_MARK}"}}]')),
+                         f"array<struct<{PAYLOAD_SCHEMA}>>", {"allowSingleQuotes": "false"})
     # The inner function sees the parsed array as a value, so it is not parsed again for each use.
-    return F.transform(F.array(listed), lambda events: F.when(F.size(events) == 1, events[0]))[0]
+    return F.transform(F.array(listed), lambda events: F.when(
+        (F.size(events) == 2) & (F.get(events, F.lit(1))["event_id"] == END_MARK), events[0]))[0]
 
 
 def is_event_object(parsed: Column) -> Column:

@@ -37,17 +37,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch input read in fewer splits than the cluster has cores.
+    """Deal a batch input to as many tasks as ``spark.retailsmith.inputTasks`` says; as scanned if it is not set.
 
-    A table stored as one small file (one row group) is read by one task; when
-    the next step is CPU-heavy (JSON parsing), a round-robin repartition to the
-    default parallelism lets every core work.  An input that already has
-    enough splits, as any large table does, is returned unchanged.
+    A table stored as one small file is read by one task; where the next step
+    is costly (JSON parsing), this lets every core work.  Large tables have
+    enough splits and need no such shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    tasks = df.sparkSession.conf.get("spark.retailsmith.inputTasks", None)
+    return df.repartition(int(tasks)) if tasks and not df.isStreaming else df
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

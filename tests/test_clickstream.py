@@ -155,3 +155,12 @@ def test_a_payload_is_exactly_one_object(spark):
     found = {r[0]: r[1] for r in df.select("payload", parse_payload(F.col("payload"))).collect()}
     assert [p for p in good + bad if found[p] is not None] == good
     assert found[good[3]].event_id == "5"
+
+
+def test_a_payload_is_exactly_one_object(spark):
+    from retailsmith.sources.clickstream import is_json_object
+    payloads = {'{"event_id": "x"}': True, ' {"event_id": "]"} ': True, "{}": True, '{"event_id": "x"}] tail': False,
+                '{"event_id": "x"}] {}': False, '{"a": 1}, {"b": 2}': False, '{"event_id": "x"': False, "[1]": False, "1": False,
+                "": False, "[{}]": False}
+    rows = spark.createDataFrame([(p,) for p in payloads], "p string").select("p", is_json_object(F.col("p")).alias("ok"))
+    assert {r.p: bool(r.ok) for r in rows.collect()} == payloads

@@ -157,3 +157,27 @@ def test_very_long_white_space_is_encoded(run):
         assert encoder.encode(text) == encoder.merges.encode_ordinary(text)
     text = f"a{run * 1_000_000}b"
     assert encoder.decode(encoder.encode(text)) == text.encode()
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(PIECES, max_size=300), st.integers(0, 200))
+def test_chunks_equal_a_byte_by_byte_version(pieces, cut):
+    def cut_up(data: bytes) -> list[bytes]:
+        found, start, h = [], 0, 0
+        for end, byte in enumerate(data, 1):
+            h = ((h << 1) + int(chunks.GEAR[byte])) % 2**32
+            size = end - start
+            bits = chunks.STRICT_BITS if size < chunks.USUAL_CHUNK else chunks.LOOSE_BITS
+            if end == len(data) or size == chunks.MAX_CHUNK or size >= chunks.MIN_CHUNK and h < 2**(32 - bits):
+                found.append(data[start:end])
+                start = end
+        return found
+
+    text = "".join(pieces)
+    other = text[cut:] + text[:cut]
+    own, shifted = cut_up(text.encode()), cut_up(other.encode())
+    assert chunks.chunk_ends(text.encode()) == np.cumsum([len(c) for c in own], dtype=int).tolist()
+    if text:
+        sizes = [sum(map(len, s)) for s in (set(own) & set(shifted), set(own), set(shifted))]
+        likeness = chunks.containment(chunks.fingerprint(text), chunks.fingerprint(other))
+        assert likeness == pytest.approx(sizes[0] / min(sizes[1:]))

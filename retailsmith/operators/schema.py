@@ -15,6 +15,7 @@ compatible change.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -73,8 +74,8 @@ class SchemaLog:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
-    def _file(self, number: int):
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{number}.json")
+    def _file(self, name: str):
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
 
     def versions(self) -> list[int]:
@@ -83,7 +84,7 @@ class SchemaLog:
     def latest(self) -> T.StructType | None:
         if not (versions := self.versions()):
             return None
-        fs, path = self._file(versions[-1])
+        fs, path = self._file(f"{versions[-1]}.json")
         stream = fs.open(path)
         try:
             return T.StructType.fromJson(json.loads(
@@ -100,17 +101,23 @@ class SchemaLog:
 
     def record(self, schema: T.StructType) -> None:
         """Add a version if the schema adds or widens columns; columns it lacks stay."""
-        latest = self.latest()
-        if latest is not None:
-            new = {f.name: f for f in schema.fields}
-            old = {f.name for f in latest.fields}
-            schema = T.StructType([new.get(f.name, f) for f in latest.fields] + [f for f in schema.fields if f.name not in old])
-            if schema.simpleString() == latest.simpleString():
-                return
-        # Not overwritten: of two writers at the same time, the second one fails.
-        fs, path = self._file(max(self.versions(), default=0) + 1)
-        stream = fs.create(path, False)
-        try:
-            stream.write(bytearray(schema.json().encode()))
-        finally:
+        while (version := self._next(schema)) is not None:
+            # Written aside and then renamed, so that a version appears whole. Of two writers at the same
+            # time one comes second, and looks again at what there is.
+            fs, path = self._file(f"{max(self.versions(), default=0) + 1}.json")
+            aside = self._file(f"_{uuid.uuid4().hex[:12]}")[1]
+            stream = fs.create(aside, False)
+            stream.write(bytearray(version.json().encode()))
             stream.close()
+            if fs.rename(aside, path):
+                return
+            fs.delete(aside, False)
+
+    def _next(self, schema: T.StructType) -> T.StructType | None:
+        """The newest version together with ``schema``; None if that changes nothing."""
+        latest = self.latest()
+        if latest is None:
+            return schema
+        new, old = ({f.name: f for f in s.fields} for s in (schema, latest))
+        both = T.StructType([new.get(name, f) for name, f in old.items()] + [f for name, f in new.items() if name not in old])
+        return None if both.simpleString() == latest.simpleString() else both

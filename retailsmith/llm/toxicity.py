@@ -95,15 +95,18 @@ def posterior_labels(votes: np.ndarray, reviewed: np.ndarray, reviewer: float =
     """
     toxic = np.where(reviewed == 1, reviewer, 1 - reviewer)
     prior = np.log(toxic / (1 - toxic)) + np.log((reviewed.sum() + 1) / (len(reviewed) - reviewed.sum() + 1))
-    share = np.ones(votes.shape[1])
+    share, together = np.ones(votes.shape[1]), votes.T @ votes
     for i in range(rounds):
-        rates = np.stack([(w @ votes + 0.1) / (w.sum() + 1) for w in (1 - toxic, toxic)])
+        rates = np.stack([(w.astype(votes.dtype) @ votes + 0.1) / (w.sum() + 1) for w in (1 - toxic, toxic)])
         if i % 10 == 5:
-            rest = votes - np.outer(1 - toxic, rates[0]) - np.outer(toxic, rates[1])
-            spread = np.sqrt((rest ** 2).mean(0)) + 1e-6
-            alike = (rest.T @ rest) / len(votes) / np.outer(spread, spread)
+            # What voters have in common beyond their classes' rates, without a table as large as the votes.
+            classes = np.stack([1 - toxic, toxic]).astype(votes.dtype)
+            explained = (classes @ votes).T @ rates
+            common = together - explained - explained.T + rates.T @ (classes @ classes.T) @ rates
+            spread = np.sqrt(np.maximum(np.diag(common), 0)) + 1e-3
+            alike = common / np.outer(spread, spread)
             share = 1 / np.maximum(1, np.where(alike > REPEATS, alike, 0).sum(0))
-        odds = prior + votes @ (share * np.log(rates[1] / rates[0]))
+        odds = prior + votes @ (share * np.log(rates[1] / rates[0])).astype(votes.dtype)
         toxic = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return toxic
 

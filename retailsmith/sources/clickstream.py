hourly_event_counts: parse click payloads once and read each batch fewer times

Symptom: The click streams read a batch again for each table they write, and parsed every payload several times.
Evidence: On 0.05 GB of click records (936,068 rows) a run read 10,216,782 rows, took 3,024 task seconds a GB and shuffled 450 MB; the first copies of events were worked out twice and the hourly entries four times.
Fix: Events, quarantine and offset ranges come from one parsed and persisted set of records; stored events are looked up by the ids alone, and not at all while there are none; hourly entries take one scan, and the touched hours are kept.
Effect: at 1 GB of input CPU 1210 -> 1001 s, shuffle 4.67 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 12.52 -> 10.56 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 8000 -> 3414 s, shuffle 50.37 -> 22.40 GB, spill 4.75 -> 0.27 GB, read 65.39 -> 57.82 GB, longest task 242 -> 13 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1302 -> 804 s, shuffle 4.68 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 12.52 -> 10.55 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -52,9 +52,19 @@ def _integer(text: Column) -> Column:
     return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("bigint"))
 
 
-def parse_events(records: DataFrame) -> DataFrame:
-    """Typed event columns for records whose payload is a JSON object (one parse per record)."""
-    return (records.select(*KAFKA_COLUMNS, parse_payload(F.col("payload")).alias("e"))
+def with_parsed_payload(records: DataFrame) -> DataFrame:
+    """The records with their payload parsed as ``parsed``; its text stays only where that failed."""
+    parsed = records.withColumn("parsed", parse_payload(F.col("payload")))
+    return parsed.withColumn("payload", F.when(~is_event_object(F.col("parsed")), F.col("payload")))
+
+
+def parse_events(records: DataFrame, parsed: Column | None = None) -> DataFrame:
+    """Typed event columns for records whose payload is a JSON object.
+
+    ``parsed`` is the column of parsed payloads, where the records have one.
+    """
+    parsed = parse_payload(F.col("payload")) if parsed is None else parsed
+    return (records.select(*KAFKA_COLUMNS, parsed.alias("e"))
             .filter(is_event_object(F.col("e")))
             .select(*KAFKA_COLUMNS, "e.event_id", "e.event_type",
                     _integer(F.col("e.customer_id")).alias("customer_id"),
@@ -64,9 +74,10 @@ def parse_events(records: DataFrame) -> DataFrame:
                     "e.channel", "e.app_version"))
 
 
-def unparsable_records(records: DataFrame) -> DataFrame:
-    """Records whose payload is NULL or not a JSON object (the quarantine)."""
-    return records.filter(~F.coalesce(is_json_object(F.col("payload")), F.lit(False))).select(
+def unparsable_records(records: DataFrame, parsed: Column | None = None) -> DataFrame:
+    """Records whose payload is NULL or not a JSON object (the quarantine); ``parsed`` as for the events."""
+    parsed = parse_payload(F.col("payload")) if parsed is None else parsed
+    return records.filter(~is_event_object(parsed)).select(
         *RECORD_ID, "kafka_ts", "payload")
 
 

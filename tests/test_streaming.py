@@ -116,3 +116,40 @@ def test_late_copies_and_a_retried_batch_change_nothing(spark, scratch_dir):
     out = run_clickstream(spark, stream, f"{root}/state")
     for found, name, rows in zip(("bronze", "silver", "hourly"), ("bronze", "silver", "hourly"), before):
         assert_same_rows(spark_rows(out[found]), rows, name)
+
+
+def _counted(df, column):
+    """The rows, and a counter of how often a value of this column is worked out."""
+    reads = df.sparkSession.sparkContext.accumulator(0)
+
+    @F.udf(df.schema[column].dataType)
+    def passed(value):
+        reads.add(1)
+        return value
+
+    return df.withColumn(column, passed(column)), reads
+
+
+def test_click_streams_do_not_read_a_batch_again(spark, scratch_dir):
+    from retailsmith.streaming.clickstream import (bronze_events, hourly_counts_table, stream_clickstream_bronze,
+                                                   stream_clickstream_silver, stream_hourly_counts)
+    from retailsmith.streaming.tables import run_to_completion
+    root = os.path.join(scratch_dir, "read-once")
+    rows = [_click("a", 1, 0), _click("b", 2, 1), _click("a", 3, 2), (*_click("c", 4, 3)[:5], "{cut")]
+    spark.createDataFrame(rows, "kafka_topic string, kafka_partition int, kafka_offset long, kafka_ts timestamp, "
+                          "kafka_key string, payload string").coalesce(1).write.parquet(f"{root}/topic")
+
+    def stream(folder, column):
+        schema = spark.read.parquet(f"{root}/{folder}").drop("batch").schema
+        return _counted(spark.readStream.schema(schema).parquet(f"{root}/{folder}"), column)
+
+    # The hourly counts read their two events once for the ledger and once for the hours.
+    for run, folder, column, n in ((stream_clickstream_bronze, "topic", "kafka_offset", 4),
+                                   (stream_clickstream_silver, "events", "kafka_offset", 3),
+                                   (stream_hourly_counts, "silver_changes", "customer_id", 4)):
+        changes, reads = stream(folder, column)
+        run_to_completion(run(changes, root))
+        assert reads.value == n, folder
+    assert bronze_events(spark, root).count() == 3
+    assert [r.payload for r in spark.read.parquet(f"{root}/quarantine").collect()] == ["{cut"]
+    assert [tuple(r)[2:] for r in hourly_counts_table(spark, root).collect()] == [("purchase", 2, 1, 1)]

@@ -3,11 +3,11 @@
 Two fingerprints at most ``d`` bits apart meet at a value halfway between
 them, so every fingerprint emits the values around it and is shuffled on them:
 
-1. A cheap first pass drops fingerprints that have nothing near them.  For
-   each of three blocks of the bits, one is left out, and the fingerprint
-   emits every variant of the rest within half the distance.  If two
-   fingerprints are within the distance, some block holds one of their
-   differing bits, and without it they share a variant.
+1. A cheap first pass drops fingerprints that have nothing near them.  The bits
+   are cut into four blocks more than the distance.  The fingerprint emits what
+   is left of it without each choice of ``distance`` blocks: 35 values for three
+   bits.  Two fingerprints within the distance differ in no more blocks
+   than that, so without these they are equal.
 2. Those that met another one emit their variants over all 64 bits.  A
    fingerprint within half the distance of a value (rounded down) is its hub:
    everything that meets there is linked to the smallest hub, which is within
@@ -34,7 +34,8 @@ from retailsmith.operators.components import connected_components
 from retailsmith.session import stored
 
 SEED = 42
-BLOCKS = [range(0, 21), range(21, 42), range(42, 64)]
+# Blocks that two close fingerprints share for certain; more would sift finer, but emit more values.
+SHARED_BLOCKS = 4
 
 
 def fingerprint(text: str | None, shingle_words: int) -> int:
@@ -77,6 +78,13 @@ def _flips(bits: list[int], least: int, most: int) -> Column:
     return F.lit([_signed(c) for n in range(least, most + 1) for c in combinations(bits, n)])
 
 
+def _shared_parts(distance: int) -> Column:
+    """Array of masks: any two fingerprints at most ``distance`` bits apart are equal under one of them."""
+    n = SHARED_BLOCKS + distance
+    blocks = [range(64 * i // n, 64 * (i + 1) // n) for i in range(n)]
+    return F.lit([_signed(tuple(bit for block in kept for bit in block)) for kept in combinations(blocks, SHARED_BLOCKS)])
+
+
 def close_links(fingerprints: DataFrame, distance: int = 3, column: str = "fingerprint") -> DataFrame:
     """Links (a, b) between distinct fingerprints at most ``distance`` bits apart.
 
@@ -88,12 +96,8 @@ def close_links(fingerprints: DataFrame, distance: int = 3, column: str = "finge
     a = F.col("a")
     prints = fingerprints.select(F.col(column).alias("a")).filter("a IS NOT NULL").distinct()
 
-    def without(block: range) -> Column:
-        rest = [b for b in everything if b not in block]
-        return F.transform(_flips(rest, 0, half), lambda m: a.bitwiseAND(F.lit(_signed(rest))).bitwiseXOR(m))
-
     around = Window.partitionBy("value")
-    met = (prints.select("a", F.explode(F.concat(*map(without, BLOCKS))).alias("value"))
+    met = (prints.select("a", F.explode(F.transform(_shared_parts(distance), lambda m: a.bitwiseAND(m))).alias("value"))
            .select("a", (F.min("a").over(around) != F.max("a").over(around)).alias("met"))
            .filter("met").select("a").distinct())
     met = stored(met, "simhash-met")
